@@ -23,7 +23,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     executor can reach, so no local default is invented here.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    configured = sc.getConf().get(CHECKPOINT_CONF, None)
     if configured:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
@@ -48,8 +48,7 @@ def output_root(spark: SparkSession, out_root: str | None = None) -> str:
     conf = spark.conf.get(OUTPUT_CONF, None)
     if conf:
         return conf.rstrip("/")
-    base = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
-    return base.rstrip("/") + "/roadlens-output"
+    return checkpoint_dir(spark) + "/roadlens-output"
 
 
 def broadcast_rows(spark: SparkSession) -> int:

@@ -1,11 +1,13 @@
-"""Exact quantiles that scale: no group is ever gathered into one task.
+"""Ranks and exact quantiles that scale: no group is ever gathered into one task.
+
+``range_numbered`` numbers the rows of each group in a sort order with a range
+partitioning on (group, order), so a group larger than a task's share is spread over
+several tasks. Each row learns its position from per-partition block counts (a table of
+at most ``partitions + groups`` rows). It serves the few oversized groups of a table
+(``split_hot``) and whole-column ranks; ordinary groups use a plain window.
 
-``ranked_quantiles`` sorts the values of all groups with a range partitioning on
-(group, value), so a group larger than a task's share is spread over several tasks.
-Each row then learns its rank inside its group from per-partition block counts (a table
-of at most ``partitions + groups`` rows), and only the rows at the wanted ranks are kept.
 Quantiles interpolate linearly between the order statistics at position ``q * (n - 1)``,
-the same definition as Spark's ``percentile`` aggregate, which the per-trip jobs use for
+the same definition as Spark's ``percentile`` aggregate, which per-trip jobs use for
 groups known to be small.
 """
 
@@ -16,7 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.config import checkpoint_dir, shuffle_partitions, small_side
+from roadlens.config import checkpoint_dir, hot_key_rows, shuffle_partitions, small_side
+
+# Above this many hot keys the split uses joins instead of an IN-list filter.
+_MAX_INLIST_KEYS = 10_000
 
 
 def interpolate(lo_v: Column, hi_v: Column, pos: Column, lo: Column, hi: Column) -> Column:
@@ -28,30 +33,30 @@ def interpolate(lo_v: Column, hi_v: Column, pos: Column, lo: Column, hi: Column)
     )
 
 
-def ranked_quantiles(
+def range_numbered(
     df: DataFrame,
     groups: Sequence[str],
-    value: str,
-    probs: Sequence[float],
+    order: Sequence[Column],
+    seq: str = "seq",
     num_partitions: int | None = None,
+    with_size: str | None = None,
 ) -> DataFrame:
-    """Exact quantiles of ``value`` per group, by a distributed sort.
+    """Adds ``seq``: the 0-based position of each row within its group in ``order``.
 
-    Returns ``(*groups, q, value)`` for every group with at least one non-NULL value and
-    every requested ``q``. Group columns must not be NULL.
+    Rows are range-partitioned on (groups, order) and sorted within partitions; a row id
+    increasing along each partition, minus the first id of the row's (partition, group)
+    block, plus the sizes of the group's blocks in earlier partitions, gives the position.
+    The sorted data is checkpointed so both passes see one layout. ``with_size`` also
+    attaches the group's row count. Group columns must not be NULL.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     groups = list(groups)
     parts = num_partitions or shuffle_partitions(spark)
-    data = df.select(*[F.col(g) for g in groups], F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-    # Sorted runs with their partition and a row id that increases along each partition.
-    # The checkpoint pins partition contents so both uses below see the same layout.
+    sort_cols = [F.col(g) for g in groups] + list(order)
     ordered = (
-        data.repartitionByRange(parts, *groups, "_v")
-        .sortWithinPartitions(*groups, "_v")
+        df.repartitionByRange(parts, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_rid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -60,8 +65,33 @@ def ranked_quantiles(
         F.count(F.lit(1)).alias("_c"), F.min("_rid").alias("_r0")
     )
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_off", F.coalesce(F.sum("_c").over(earlier), F.lit(0))).cache()
-    sizes = blocks.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+    blocks = blocks.withColumn("_off", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
+    if with_size:
+        blocks = blocks.withColumn(with_size, F.sum("_c").over(Window.partitionBy(*groups)))
+    keep = ["_pid", *groups, "_off", "_r0"] + ([with_size] if with_size else [])
+    out = ordered.join(small_side(blocks.select(*keep)), ["_pid", *groups])
+    out = out.withColumn(seq, (F.col("_off") + F.col("_rid") - F.col("_r0")).cast("long"))
+    return out.drop("_pid", "_rid", "_off", "_r0")
+
+
+def ranked_quantiles(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group, by a distributed sort.
+
+    Returns ``(*groups, q, value)`` for every group with at least one non-NULL value and
+    every requested ``q``. Group columns must not be NULL.
+    """
+    groups = list(groups)
+    data = df.select(*[F.col(g) for g in groups], F.col(value).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull()
+    )
+    numbered = range_numbered(data, groups, [F.col("_v")], "_rank", num_partitions, with_size="_n")
+    sizes = numbered.select(*groups, "_n").distinct()
     targets = (
         sizes.select(*groups, "_n", F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("_q"))
         .withColumn("_pos", F.col("_q") * (F.col("_n") - 1))
@@ -69,11 +99,7 @@ def ranked_quantiles(
         .withColumn("_hi", F.ceil("_pos").cast("long"))
     )
     wanted = targets.select(*groups, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    ranked = ordered.join(small_side(blocks.select("_pid", *groups, "_off", "_r0")), ["_pid", *groups])
-    ranked = ranked.select(
-        *groups, (F.col("_off") + F.col("_rid") - F.col("_r0")).alias("_rank"), "_v"
-    )
-    picked = ranked.join(small_side(wanted), [*groups, "_rank"])
+    picked = numbered.select(*groups, "_rank", "_v").join(small_side(wanted), [*groups, "_rank"])
     lo = picked.select(*groups, F.col("_rank").alias("_lo"), F.col("_v").alias("_lo_v"))
     hi = picked.select(*groups, F.col("_rank").alias("_hi"), F.col("_v").alias("_hi_v"))
     out = targets.join(lo, [*groups, "_lo"]).join(hi, [*groups, "_hi"])
@@ -94,3 +120,98 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     )
     long = df.select(pairs.alias("p")).select("p.column_name", "p.v")
     return ranked_quantiles(long, ["column_name"], "v", probs)
+
+
+def hot_keys(df: DataFrame, key: str, limit: int) -> DataFrame:
+    """Keys with more than ``limit`` rows (a partially aggregated count over the key column)."""
+    return df.groupBy(key).count().where(F.col("count") > limit).select(key)
+
+
+def split_hot(
+    df: DataFrame, key: str, hot_rows: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """``(ordinary rows, rows of oversized keys or None)``.
+
+    A key is oversized above ``hot_rows`` rows (default: the ``roadlens.hotKey.rows``
+    setting). The hot-key list is small by construction; up to a bound it becomes an
+    IN-list filter pushed to the scan, beyond it a size-checked semi/anti join.
+    """
+    limit = hot_key_rows(df.sparkSession) if hot_rows is None else hot_rows
+    hot = hot_keys(df, key, limit)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return df, None
+    if n_hot <= _MAX_INLIST_KEYS:
+        keys = [r[0] for r in hot.collect()]
+        is_hot = F.col(key).isin(keys)
+        return df.where(~is_hot), df.where(is_hot)
+    side = small_side(hot)
+    return df.join(side, key, "left_anti"), df.join(side, key, "left_semi")
+
+
+def number_rows(
+    df: DataFrame, key: str, order: Sequence[Column], seq: str = "seq", hot_rows: int | None = None
+) -> DataFrame:
+    """``row_number() - 1`` within ``key`` in ``order``, safe for oversized keys.
+
+    Ordinary keys use one window (one exchange on the key); keys above the hot-key limit
+    are numbered by the range-partitioned sort instead of a single task.
+    """
+    cold, hot = split_hot(df, key, hot_rows)
+    w = Window.partitionBy(key).orderBy(*order)
+    numbered = cold.withColumn(seq, (F.row_number().over(w) - 1).cast("long"))
+    if hot is None:
+        return numbered
+    return numbered.unionByName(range_numbered(hot, [key], order, seq))
+
+
+def running_totals(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    values: Sequence[str],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Adds, per group in ``order``, inclusive running sums ``cum_<v>`` of each value
+    column and the 0-based position ``pos``.
+
+    A distributed prefix sum: rows are range-partitioned on (groups, order) and sorted;
+    per-partition totals (one small row per partition and group) give each block its
+    offset, and a window within each range partition adds the local running sum. No task
+    holds more than its range, however large a group is.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    groups = list(groups)
+    parts = num_partitions or shuffle_partitions(spark)
+    sort_cols = [F.col(g) for g in groups] + list(order)
+    ordered = (
+        df.repartitionByRange(parts, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_rid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    blocks = ordered.groupBy("_pid", *groups).agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.min("_rid").alias("_r0"),
+        *[F.sum(v).alias(f"_s_{v}") for v in values],
+    )
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "_pid",
+        *groups,
+        "_r0",
+        F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off"),
+        *[F.coalesce(F.sum(f"_s_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in values],
+    )
+    local = Window.partitionBy("_pid", *groups).orderBy("_rid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    out = ordered.join(small_side(blocks), ["_pid", *groups])
+    out = out.select(
+        *[c for c in df.columns],
+        (F.col("_off") + F.col("_rid") - F.col("_r0")).cast("long").alias("pos"),
+        *[(F.col(f"_o_{v}") + F.sum(v).over(local)).alias(f"cum_{v}") for v in values],
+    )
+    return out

@@ -27,13 +27,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.config import hot_key_rows, small_side
-from roadlens.operators.quantiles import ranked_quantiles
+from roadlens.config import small_side
+from roadlens.operators.quantiles import ranked_quantiles, split_hot
 
 Spec = Mapping[str, Mapping[str, str]]
 _QUANTILE = re.compile(r"^p(\d+(?:\.\d+)?)$")
-# Above this many hot keys the split uses joins instead of an IN-list filter.
-_MAX_INLIST_KEYS = 10_000
 
 
 def quantile_of(stat: str) -> float | None:
@@ -142,11 +140,6 @@ def _hot_stats(df: DataFrame, key: str, spec: Spec) -> DataFrame:
     return out.select(key, *names)
 
 
-def hot_keys(df: DataFrame, key: str, limit: int) -> DataFrame:
-    """Keys with more than ``limit`` rows (a partially aggregated count over the key column)."""
-    return df.groupBy(key).count().where(F.col("count") > limit).select(key)
-
-
 def grouped_stats(
     df: DataFrame, key: str, spec: Spec, hot_rows: int | None = None
 ) -> DataFrame:
@@ -154,19 +147,10 @@ def grouped_stats(
 
     Output column order is the spec's order (channel, then statistic).
     """
-    limit = hot_key_rows(df.sparkSession) if hot_rows is None else hot_rows
     order = [name for stats in spec.values() for name in stats.values()]
-    hot = hot_keys(df, key, limit)
-    n_hot = hot.count()
-    if n_hot == 0:
-        return _cold_stats(df, key, spec).select(key, *order)
-    if n_hot <= _MAX_INLIST_KEYS:
-        keys = [r[0] for r in hot.collect()]
-        is_hot = F.col(key).isin(keys)
-        cold_rows, hot_rows_df = df.where(~is_hot), df.where(is_hot)
-    else:
-        side = small_side(hot)
-        cold_rows, hot_rows_df = df.join(side, key, "left_anti"), df.join(side, key, "left_semi")
+    cold_rows, hot_rows_df = split_hot(df, key, hot_rows)
     cold = _cold_stats(cold_rows, key, spec).select(key, *order)
+    if hot_rows_df is None:
+        return cold
     heavy = _hot_stats(hot_rows_df, key, spec).select(key, *order)
     return cold.unionByName(heavy)
