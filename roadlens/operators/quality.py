@@ -7,7 +7,6 @@ small final merge); exact quantiles use the distributed sort of
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -196,64 +195,79 @@ def range_report(telemetry_raw: DataFrame, bounds: Mapping[str, tuple]) -> DataF
     return one.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("r")).select("r.*")
 
 
-def abs_correlations(df: DataFrame, columns: Sequence[str], pairs_as_rows: bool = False) -> DataFrame:
-    """``(col_a, col_b, abs_corr)`` for every ordered pair, diagonal included.
+def _comoment_kernel(columns: list[str], shift: list[float]):
+    """Per-partition co-moment sums over pairwise-complete rows (NumPy inside the task)."""
+
+    def kernel(batches):
+        import numpy as np
+        import pandas as pd
+
+        k = len(columns)
+        c = np.asarray(shift, dtype="float64")
+        n = np.zeros((k, k))
+        s = np.zeros((k, k))
+        ss = np.zeros((k, k))
+        xy = np.zeros((k, k))
+        for b in batches:
+            x = b[columns].to_numpy(dtype="float64", na_value=np.nan)
+            m = (~np.isnan(x)).astype("float64")
+            xc = np.where(m > 0, x - c, 0.0)
+            n += m.T @ m
+            s += xc.T @ m
+            ss += (xc * xc).T @ m
+            xy += xc.T @ xc
+        yield pd.DataFrame(
+            {"n": [n.ravel()], "s": [s.ravel()], "ss": [ss.ravel()], "xy": [xy.ravel()]}
+        )
 
-    Pearson correlation over rows where both values are present (pairwise complete), from
-    co-moment aggregates; NULL with fewer than two such rows or a constant side.
-    With ``pairs_as_rows`` each row is expanded into one record per column pair and the
-    co-moments are grouped by pair, which keeps the aggregate small for many columns.
-    """
-    x = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    x = x.select(*[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in columns])
-    pairs = list(itertools.combinations_with_replacement(range(len(columns)), 2))
+    return kernel
 
-    def corr(sxy, sxx, syy, n):
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        return F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(
-            defined, F.abs(sxy / F.sqrt(sxx * syy))
-        )
 
-    if pairs_as_rows:
-        arr = F.array(*[F.col(c) for c in columns])
-        idx = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in pairs])
-        exploded = x.select(arr.alias("_v"), F.explode(idx).alias("_p")).select(
-            F.col("_p.i").alias("i"),
-            F.col("_p.j").alias("j"),
-            F.element_at("_v", F.col("_p.i") + 1).alias("a"),
-            F.element_at("_v", F.col("_p.j") + 1).alias("b"),
-        )
-        stats = exploded.groupBy("i", "j").agg(
-            F.regr_sxy("a", "b").alias("sxy"),
-            F.regr_sxx("a", "b").alias("sxx"),
-            F.regr_syy("a", "b").alias("syy"),
-            F.regr_count("a", "b").alias("n"),
-        )
-        upper = stats.select("i", "j", corr(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("n")).alias("abs_corr"))
-    else:
-        aggs = []
-        for i, j in pairs:
-            a, b = columns[i], columns[j]
-            aggs.append(
-                F.struct(
-                    F.lit(i).alias("i"),
-                    F.lit(j).alias("j"),
-                    F.regr_sxy(a, b).alias("sxy"),
-                    F.regr_sxx(a, b).alias("sxx"),
-                    F.regr_syy(a, b).alias("syy"),
-                    F.regr_count(a, b).alias("n"),
-                )
-            )
-        one = x.agg(F.array(*aggs).alias("_s"))
-        stats = one.select(F.explode("_s").alias("s")).select("s.*")
-        upper = stats.select("i", "j", corr(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("n")).alias("abs_corr"))
-    lower = upper.where(F.col("i") != F.col("j")).select(
-        F.col("j").alias("i"), F.col("i").alias("j"), "abs_corr"
-    )
-    names = F.array(*[F.lit(c) for c in columns])
-    both = upper.unionByName(lower)
-    return both.select(
-        F.element_at(names, F.col("i") + 1).alias("col_a"),
-        F.element_at(names, F.col("j") + 1).alias("col_b"),
-        "abs_corr",
+def abs_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(col_a, col_b, abs_corr)`` for every ordered pair, diagonal included.
+
+    Pearson correlation over rows where both values are present (pairwise complete);
+    NULL with fewer than two such rows or a constant side. Each task reduces its rows to
+    four k x k co-moment matrices (count, sum, sum of squares, cross products, after a
+    per-column shift for numerical stability); Spark sums them element-wise, so only
+    O(k^2) numbers per task leave it, whatever the number of rows.
+    """
+    import numpy as np
+
+    columns = list(columns)
+    k = len(columns)
+    x = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in columns])
+    shift_row = x.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    shift = [float(shift_row[c]) if shift_row[c] is not None else 0.0 for c in columns]
+    schema = "n array<double>, s array<double>, ss array<double>, xy array<double>"
+    parts = x.mapInPandas(_comoment_kernel(columns, shift), schema)
+    cells = parts.select(
+        F.posexplode(F.arrays_zip("n", "s", "ss", "xy")).alias("idx", "v")
+    ).groupBy("idx").agg(
+        *[F.sum(f"v.{m}").alias(m) for m in ("n", "s", "ss", "xy")]
     )
+    # k * k summed cells: a bounded summary, turned into correlations on the driver.
+    got = {r["idx"]: r for r in cells.collect()}
+    n = np.zeros((k, k))
+    s = np.zeros((k, k))
+    ss = np.zeros((k, k))
+    xy = np.zeros((k, k))
+    for idx, r in got.items():
+        i, j = divmod(idx, k)
+        n[i, j], s[i, j], ss[i, j], xy[i, j] = r["n"], r["s"], r["ss"], r["xy"]
+    rows = []
+    for i in range(k):
+        for j in range(k):
+            m = n[i, j]
+            value = None
+            if m >= 2:
+                sa, sb = s[i, j], s[j, i]
+                sxx = ss[i, j] - sa * sa / m
+                syy = ss[j, i] - sb * sb / m
+                sxy = xy[i, j] - sa * sb / m
+                scale_a = max(ss[i, j], 1e-300)
+                scale_b = max(ss[j, i], 1e-300)
+                if sxx > 1e-12 * scale_a and syy > 1e-12 * scale_b:
+                    value = 1.0 if i == j else float(min(1.0, abs(sxy) / np.sqrt(sxx * syy)))
+            rows.append((columns[i], columns[j], value))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, abs_corr double")

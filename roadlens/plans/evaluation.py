@@ -129,3 +129,91 @@ def fit_history_family_summary(spark: SparkSession, base: str) -> DataFrame:
     clean = clean_fit_history(spark, base)
     return history.family_summary(clean, history.early_stopping(clean))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) used by the tests to check the Spark jobs.
+
+_RESOLVED = (
+    "SELECT bookingID, CASE WHEN count(*) > 1 THEN 1 ELSE max(label) END AS label FROM trip_labels GROUP BY bookingID"
+)
+
+
+def _pairs_sql(tag: str, require_probability: bool = True) -> str:
+    cond = "prediction IS NOT NULL" + (" AND probability IS NOT NULL" if require_probability else "")
+    return f"""
+p AS (SELECT bookingID, prediction, probability, row_number() OVER (PARTITION BY bookingID
+        ORDER BY scored_at DESC, probability DESC NULLS LAST) AS k
+      FROM (SELECT DISTINCT * FROM trip_predictions WHERE model_tag = '{tag}' AND {cond}) d),
+r AS ({_RESOLVED}),
+pairs AS (SELECT p.bookingID, r.label, p.prediction, p.probability FROM p JOIN r ON p.bookingID = r.bookingID
+          WHERE p.k = 1 AND r.label IS NOT NULL),
+cm AS (SELECT count_if(label = 1 AND prediction = 1) AS tp, count_if(label = 0 AND prediction = 1) AS fp,
+              count_if(label = 1 AND prediction = 0) AS fn, count_if(label = 0 AND prediction = 0) AS tn FROM pairs),
+auc AS (SELECT sum(CASE WHEN a.probability > b.probability THEN 1.0 WHEN a.probability = b.probability THEN 0.5 ELSE 0 END)
+               / nullif((SELECT count_if(label = 1) FROM pairs) * (SELECT count_if(label = 0) FROM pairs), 0) AS auc
+        FROM pairs a JOIN pairs b ON a.label = 1 AND b.label = 0)"""
+
+
+_RATES = """
+tp + fp + fn + tn AS n,
+CASE WHEN tp + fp + fn + tn = 0 THEN 0 ELSE (tp + tn) / (tp + fp + fn + tn) END AS accuracy,
+CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
+CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall,
+CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1,
+CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS auc_hard"""
+
+EVALUATE_SCORING_RUN_SQL = f"""
+WITH {_pairs_sql(DEFAULT_TAG, False)}, m AS (SELECT {_RATES} FROM cm)
+SELECT '{DEFAULT_TAG}' AS model_tag, n, auc_hard, accuracy, f1 FROM m"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {_pairs_sql(DEFAULT_TAG)}
+SELECT 0 AS actual, 0 AS predicted, tn AS trips FROM cm UNION ALL SELECT 0, 1, fp FROM cm
+UNION ALL SELECT 1, 0, fn FROM cm UNION ALL SELECT 1, 1, tp FROM cm"""
+
+BINARY_METRICS_SQL = f"""
+WITH {_pairs_sql(DEFAULT_TAG)}
+SELECT '{DEFAULT_TAG}' AS model_tag, tp + fp + fn + tn AS n, tp, fp, fn, tn, accuracy, precision, recall, f1, auc_hard,
+       (SELECT auc FROM auc) AS auc
+FROM (SELECT *, {_RATES} FROM cm) m"""
+
+SCORE_AUC_SQL = f"""
+WITH {_pairs_sql(DEFAULT_TAG)}
+SELECT '{DEFAULT_TAG}' AS model_tag, (SELECT count_if(label = 1) FROM pairs) AS positives,
+       (SELECT count_if(label = 0) FROM pairs) AS negatives, (SELECT auc FROM auc) AS auc"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH {_pairs_sql(DEFAULT_TAG)},
+c AS (SELECT '0' AS row_label, CASE WHEN tn + fn = 0 THEN 0 ELSE tn / (tn + fn) END AS p,
+             CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp) END AS r, tn + fp AS support FROM cm
+      UNION ALL SELECT '1', CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END,
+             CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END, tp + fn FROM cm),
+f AS (SELECT row_label, p AS precision, r AS recall, CASE WHEN p + r = 0 THEN 0 ELSE 2 * p * r / (p + r) END AS f1, support FROM c)
+SELECT * FROM f
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM f
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), sum(support) FROM f"""
+
+PREDICTION_PARITY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM trip_predictions),
+k AS (SELECT *, row_number() OVER (PARTITION BY model_tag, bookingID ORDER BY scored_at DESC, probability DESC NULLS LAST) AS k FROM d),
+a AS (SELECT * FROM k WHERE model_tag = 'gbt-2026.03a' AND k = 1),
+b AS (SELECT * FROM k WHERE model_tag = 'gbt-2026.03a-reloaded' AND k = 1),
+j AS (SELECT a.bookingID AS ka, b.bookingID AS kb, a.prediction AS pa, b.prediction AS pb, a.probability AS qa, b.probability AS qb
+      FROM a FULL OUTER JOIN b ON a.bookingID = b.bookingID)
+SELECT count(ka) AS trips_a, count(kb) AS trips_b, count_if(kb IS NULL) AS only_a, count_if(ka IS NULL) AS only_b,
+       count_if(ka IS NOT NULL AND kb IS NOT NULL AND (pa IS DISTINCT FROM pb OR qa IS DISTINCT FROM qb)) AS differing,
+       count_if(kb IS NULL) + count_if(ka IS NULL)
+       + count_if(ka IS NOT NULL AND kb IS NOT NULL AND (pa IS DISTINCT FROM pb OR qa IS DISTINCT FROM qb)) = 0 AS identical
+FROM j"""
+
+CLEAN_FIT_HISTORY_SQL = """
+WITH h AS (SELECT run_id, round, model_family,
+                  CASE WHEN lower(loss::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE loss END AS loss, CASE WHEN lower(val_loss::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE val_loss END AS val_loss,
+                  CASE WHEN lower(acc::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE acc END AS acc, CASE WHEN lower(val_acc::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE val_acc END AS val_acc,
+                  CASE WHEN lower(auc::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE auc END AS auc, CASE WHEN lower(val_auc::VARCHAR) IN ('nan', '-nan') THEN NULL ELSE val_auc END AS val_auc,
+                  logged_at FROM fit_history),
+k AS (SELECT *, row_number() OVER (PARTITION BY run_id, round ORDER BY logged_at DESC, val_loss ASC NULLS LAST) AS k,
+             count(DISTINCT logged_at) OVER (PARTITION BY run_id, round) > 1 AS relogged FROM h)
+SELECT run_id, round, model_family, loss, val_loss, acc, val_acc, auc, val_auc, logged_at, relogged FROM k WHERE k = 1"""

@@ -107,7 +107,7 @@ def feature_label_correlation(spark: SparkSession, base: str) -> DataFrame:
     wide = trip_features(tables.telemetry(spark, base))
     labels = resolve_labels(tables.trip_labels(spark, base)).select(KEY, LABEL)
     rows = wide.join(labels, KEY, "left")
-    return quality.abs_correlations(rows, TRIP_FEATURES + [LABEL], pairs_as_rows=True)
+    return quality.abs_correlations(rows, TRIP_FEATURES + [LABEL])
 
 
 def profile_telemetry_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -160,3 +160,103 @@ def quality_coverage(trip_keys: DataFrame, label_keys: DataFrame) -> DataFrame:
         F.count_if(F.col("_l").isNull()).alias("trips_without_label"),
         F.count_if(F.col("_t").isNull()).alias("labels_without_trip"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) used by the tests to check the Spark jobs.
+
+
+def _missing_sql(c: str) -> str:
+    return f"count_if({c} IS NULL OR isnan({c}))"
+
+
+_MEASURE_LIST = ", ".join(f"'{c}'" for c in MEASURES)
+
+TABLE_SHAPE_SQL = """
+SELECT 'telemetry' AS table_name, count(*) AS rows, 12 AS columns, count(DISTINCT bookingID) AS distinct_keys FROM telemetry
+UNION ALL SELECT 'trip_labels', count(*), 2, count(DISTINCT bookingID) FROM trip_labels
+UNION ALL SELECT 'trip_predictions', count(*), 5, count(DISTINCT bookingID) FROM trip_predictions"""
+
+MISSING_VALUE_REPORT_SQL = (
+    "WITH c AS (SELECT count(*) AS total, "
+    + ", ".join(f"count_if({c} IS NULL) AS {c}" for c in ["bookingID", "recv_ts"])
+    + ", "
+    + ", ".join(f"{_missing_sql(c)} AS {c}" for c in MEASURES)
+    + " FROM telemetry) "
+    + "SELECT column_name, CAST(missing AS BIGINT) AS missing, round_even(missing * 100.0 / total, 1) AS percent "
+    + "FROM (UNPIVOT c ON "
+    + ", ".join(["bookingID", *MEASURES, "recv_ts"])
+    + " INTO NAME column_name VALUE missing) WHERE missing > 0"
+)
+
+_CLEAN_T = "SELECT " + ", ".join(
+    ["CAST(bookingID AS DOUBLE) AS bookingID"] + [f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in MEASURES]
+) + " FROM telemetry"
+
+DESCRIBE_TELEMETRY_SQL = f"WITH t AS ({_CLEAN_T})\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, min({c}) AS min, "
+    f"quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, max({c}) AS max FROM t"
+    for c in [KEY, *MEASURES]
+)
+
+COLUMN_RANGES_SQL = f"WITH t AS ({_CLEAN_T}), s AS (SELECT min(st) AS a, max(st) AS b FROM (SELECT bookingID, min(second) AS st FROM t GROUP BY bookingID) x WHERE st IS NOT NULL)\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, min({c}) AS min_value, max({c}) AS max_value, "
+    + ("(SELECT a FROM s), (SELECT b FROM s)" if c == "second" else "CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)")
+    + " FROM t"
+    for c in MEASURES
+)
+
+MOTION_CHANNEL_SUMMARY_SQL = f"WITH t AS ({_CLEAN_T})\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS channel, min({c}) AS min, max({c}) AS max, quantile_cont({c}, 0.5) AS median, avg({c}) AS mean, "
+    f"quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.75) AS p75 FROM t"
+    for c in MOTION
+)
+
+VALIDATE_SENSOR_RANGES_SQL = "WITH d AS (SELECT * FROM sensor_dictionary)\n" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (SELECT unit FROM d WHERE column_name = '{c}') AS unit, count(*) AS rows, "
+    f"{_missing_sql(c)} AS nulls, "
+    f"coalesce(count_if(NOT isnan({c}) AND {c} < (SELECT valid_min FROM d WHERE column_name = '{c}')), 0) AS below_min, "
+    f"coalesce(count_if(NOT isnan({c}) AND {c} > (SELECT valid_max FROM d WHERE column_name = '{c}')), 0) AS above_max "
+    f"FROM telemetry WHERE EXISTS (SELECT 1 FROM d WHERE column_name = '{c}')"
+    for c in MEASURES
+)
+
+_IN_RANGE_PARTS = " OR ".join(
+    f"(NOT isnan({c}) AND ({c} < coalesce((SELECT valid_min FROM sensor_dictionary WHERE column_name = '{c}'), -1e308) "
+    f"OR {c} > coalesce((SELECT valid_max FROM sensor_dictionary WHERE column_name = '{c}'), 1e308)))"
+    for c in MEASURES
+)
+
+INGEST_TELEMETRY_SQL = (
+    "SELECT bookingID, "
+    + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in MEASURES)
+    + f", recv_ts, NOT coalesce({_IN_RANGE_PARTS}, false) AS in_range FROM telemetry"
+)
+
+PROFILE_TELEMETRY_QUALITY_SQL = f"""
+WITH t AS ({_CLEAN_T}),
+span AS (SELECT bookingID, count(second) AS rec_cnt, min(second) AS min_sec, max(second) AS max_sec FROM t GROUP BY bookingID),
+lk AS (SELECT bookingID, count(*) AS n FROM trip_labels GROUP BY bookingID),
+tk AS (SELECT DISTINCT bookingID FROM telemetry)
+SELECT 'telemetry_rows' AS metric, (SELECT count(*) FROM telemetry) AS value
+UNION ALL SELECT 'telemetry_trips', (SELECT count(*) FROM span)
+{''.join(f"UNION ALL SELECT 'missing_{c}', (SELECT {_missing_sql(c)} FROM telemetry) " for c in MEASURES)}
+UNION ALL SELECT 'label_rows', (SELECT count(*) FROM trip_labels)
+UNION ALL SELECT 'label_keys', (SELECT count(*) FROM lk)
+UNION ALL SELECT 'duplicate_label_rows', (SELECT coalesce(sum(n), 0) FROM lk WHERE n > 1)
+UNION ALL SELECT 'trips_without_label', (SELECT count(*) FROM tk WHERE bookingID NOT IN (SELECT bookingID FROM lk))
+UNION ALL SELECT 'labels_without_trip', (SELECT count(*) FROM lk WHERE bookingID NOT IN (SELECT bookingID FROM tk))
+UNION ALL SELECT 'complete_trips', (SELECT count_if(max_sec IS NOT NULL AND rec_cnt = max_sec + 1) FROM span)
+UNION ALL SELECT 'incomplete_trips', (SELECT count_if(NOT (max_sec IS NOT NULL AND rec_cnt = max_sec + 1)) FROM span)
+UNION ALL SELECT 'trips_not_starting_at_zero', (SELECT count_if(min_sec IS NULL OR min_sec <> 0) FROM span)
+UNION ALL SELECT 'bearing_out_of_range', (SELECT count_if(NOT isnan(Bearing) AND (Bearing < 0 OR Bearing > 360)) FROM telemetry)"""
+
+CHANNEL_CORRELATION_SQL = f"""
+WITH t AS ({_CLEAN_T}), cols AS (SELECT unnest([{_MEASURE_LIST}]) AS c),
+long AS (SELECT row_number() OVER () AS rid, * FROM t),
+pairs AS (
+  SELECT a.c AS col_a, b.c AS col_b FROM cols a, cols b
+)
+SELECT col_a, col_b, abs_corr FROM pairs JOIN (
+  {" UNION ALL ".join(f"SELECT '{a}' AS ca, '{b}' AS cb, CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 THEN abs(regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b}))) END AS abs_corr FROM t" for a in MEASURES for b in MEASURES)}
+) v ON v.ca = col_a AND v.cb = col_b"""

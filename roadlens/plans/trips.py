@@ -215,3 +215,125 @@ def holdout_split(spark: SparkSession, base: str, test_size: float = 0.2, seed:
 def stratified_folds(spark: SparkSession, base: str, k: int = 5, seed: int = 1234) -> DataFrame:
     """Reproducible stratified cross-validation folds of labelled trips."""
     return _folds(labelled_trips(spark, base), k, seed)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) used by the tests to check the Spark jobs.
+
+_RESOLVED = (
+    "SELECT bookingID, CASE WHEN count(*) > 1 THEN 1 ELSE max(label) END AS label, "
+    "count(*) > 1 AS was_repeated FROM trip_labels GROUP BY bookingID"
+)
+_NUM = ["Accuracy", "Bearing", "acceleration_x", "acceleration_y", "acceleration_z", "gyro_x", "gyro_y", "gyro_z", "second", "Speed"]
+_T = "SELECT bookingID, " + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in _NUM) + ", recv_ts FROM telemetry"
+_COLS = ", ".join(TELEMETRY_COLUMNS)
+_SPAN = "SELECT bookingID, count(second) AS rec_cnt, min(second) AS min_sec, max(second) AS max_sec FROM t GROUP BY bookingID"
+_COMP = (
+    "SELECT *, CASE WHEN max_sec IS NOT NULL AND rec_cnt = max_sec + 1 THEN 1 ELSE 0 END AS full_rec_ind, "
+    "round_even(rec_cnt / (max_sec + 1) - 1, 6) AS percent_diff FROM span"
+)
+_ORDER = "second ASC NULLS LAST, acceleration_x ASC NULLS LAST, acceleration_y ASC NULLS LAST, acceleration_z ASC NULLS LAST, gyro_x ASC NULLS LAST, gyro_y ASC NULLS LAST, gyro_z ASC NULLS LAST, Speed ASC NULLS LAST, Accuracy ASC NULLS LAST, Bearing ASC NULLS LAST, recv_ts ASC NULLS LAST"
+
+RESOLVE_TRIP_LABELS_SQL = _RESOLVED
+
+LABEL_CLASS_BALANCE_SQL = f"""
+WITH r AS ({_RESOLVED}), c AS (SELECT label, count(*) AS trips FROM r WHERE label IS NOT NULL GROUP BY label)
+SELECT label, trips, trips / (SELECT sum(trips) FROM c) AS share FROM c"""
+
+DUPLICATE_LABEL_ROWS_SQL = """
+SELECT l.bookingID, l.label, c.n AS occurrences FROM trip_labels l
+JOIN (SELECT bookingID, count(*) AS n FROM trip_labels GROUP BY bookingID HAVING count(*) > 1) c USING (bookingID)"""
+
+LABEL_KEY_COVERAGE_SQL = """
+SELECT bookingID, 'telemetry_only' AS side FROM (SELECT DISTINCT bookingID FROM telemetry) t
+WHERE bookingID NOT IN (SELECT bookingID FROM trip_labels)
+UNION ALL
+SELECT bookingID, 'labels_only' FROM (SELECT DISTINCT bookingID FROM trip_labels) l
+WHERE bookingID NOT IN (SELECT bookingID FROM telemetry)"""
+
+TRIP_SPAN_SQL = f"WITH t AS ({_T}) {_SPAN}"
+
+TRIP_COMPLETENESS_SQL = f"""
+WITH t AS ({_T}), span AS ({_SPAN}), comp AS ({_COMP}), r AS ({_RESOLVED})
+SELECT c.bookingID, rec_cnt, min_sec, max_sec, r.label, full_rec_ind, percent_diff
+FROM comp c LEFT JOIN r ON c.bookingID = r.bookingID"""
+
+COMPLETENESS_COUNTS_SQL = f"""
+WITH t AS ({_T}), span AS ({_SPAN}), comp AS ({_COMP})
+SELECT f AS full_rec_ind, (SELECT count(*) FROM comp WHERE full_rec_ind = f) AS trips FROM (VALUES (0), (1)) v(f)"""
+
+PERCENT_DIFF_BOX_SUMMARY_SQL = f"""
+WITH t AS ({_T}), span AS ({_SPAN}), comp AS ({_COMP}),
+v AS (SELECT percent_diff AS x FROM comp WHERE percent_diff IS NOT NULL),
+q AS (SELECT count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3,
+             min(x) AS mn, max(x) AS mx FROM v)
+SELECT n, q1, median, q3, q3 - q1 AS iqr,
+       (SELECT min(x) FROM v WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       (SELECT max(x) FROM v WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       (SELECT count(*) FROM v WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers,
+       mn AS min, mx AS max
+FROM q"""
+
+CLASS_BALANCE_BY_COMPLETENESS_SQL = f"""
+WITH t AS ({_T}), span AS ({_SPAN}), comp AS ({_COMP}), r AS ({_RESOLVED}),
+j AS (SELECT c.full_rec_ind, r.label FROM comp c LEFT JOIN r ON c.bookingID = r.bookingID),
+g AS (SELECT full_rec_ind, label, count(*) AS trips FROM j GROUP BY full_rec_ind, label)
+SELECT full_rec_ind, label, trips, trips / sum(trips) OVER (PARTITION BY full_rec_ind) AS share FROM g"""
+
+TRIP_ACCELERATION_RANGES_SQL = f"""
+WITH t AS ({_T})
+SELECT bookingID, min(acceleration_x) AS min_acceleration_x, max(acceleration_x) AS max_acceleration_x,
+       min(acceleration_y) AS min_acceleration_y, max(acceleration_y) AS max_acceleration_y,
+       min(acceleration_z) AS min_acceleration_z, max(acceleration_z) AS max_acceleration_z
+FROM t GROUP BY bookingID"""
+
+TRIP_GYRO_SUMMARY_SQL = "WITH t AS (" + _T + ") SELECT bookingID, " + ", ".join(
+    f"min({c}) AS min_{c}, avg({c}) AS mean_{c}, quantile_cont({c}, 0.5) AS median_{c}, max({c}) AS max_{c}"
+    for c in ["gyro_x", "gyro_y", "gyro_z"]
+) + " FROM t GROUP BY bookingID"
+
+TRIP_SAMPLES_SQL = f"WITH t AS ({_T}) SELECT {_COLS} FROM t WHERE bookingID = (SELECT min(bookingID) FROM telemetry)"
+
+CLASS_SAMPLES_SQL = f"WITH t AS ({_T}), r AS ({_RESOLVED}) SELECT t.*, r.label FROM t JOIN r ON t.bookingID = r.bookingID WHERE r.label = 1"
+
+SAMPLES_AT_MAX_GYRO_SQL = f"""
+WITH t AS (SELECT *, gyro_x * 180 / pi() AS gyro_x_degree FROM ({_T}) x)
+SELECT * FROM t WHERE gyro_x_degree = (SELECT max(gyro_x_degree) FROM t)"""
+
+TRIP_SENSOR_TRACES_SQL = f"""
+WITH t AS ({_T}), r AS ({_RESOLVED}),
+ids AS (SELECT DISTINCT bookingID FROM telemetry ORDER BY bookingID LIMIT 3),
+sel AS (SELECT * FROM t WHERE bookingID IN (SELECT bookingID FROM ids)),
+g AS (SELECT * FROM (VALUES ('acceleration', 'acceleration_x'), ('acceleration', 'acceleration_y'), ('acceleration', 'acceleration_z'),
+       ('gyro', 'gyro_x'), ('gyro', 'gyro_y'), ('gyro', 'gyro_z'), ('gps', 'Speed'), ('gps', 'Accuracy'), ('gps', 'Bearing')) v(sensor_group, channel))
+SELECT s.bookingID, s.second, g.sensor_group, g.channel,
+       CASE g.channel WHEN 'acceleration_x' THEN acceleration_x WHEN 'acceleration_y' THEN acceleration_y
+            WHEN 'acceleration_z' THEN acceleration_z WHEN 'gyro_x' THEN gyro_x WHEN 'gyro_y' THEN gyro_y
+            WHEN 'gyro_z' THEN gyro_z WHEN 'Speed' THEN Speed WHEN 'Accuracy' THEN Accuracy ELSE Bearing END AS value,
+       r.label
+FROM sel s CROSS JOIN g LEFT JOIN r ON s.bookingID = r.bookingID"""
+
+LABELLED_SAMPLES_SQL = f"WITH t AS ({_T}), r AS ({_RESOLVED}) SELECT t.*, r.label FROM t LEFT JOIN r ON t.bookingID = r.bookingID"
+
+ORDERED_TRIP_SAMPLES_SQL = f"WITH t AS ({_T}) SELECT *, row_number() OVER (PARTITION BY bookingID ORDER BY {_ORDER}) - 1 AS seq FROM t"
+
+FIRST_SAMPLES_SQL = f"WITH t AS ({_T}) SELECT * FROM t ORDER BY bookingID, {_ORDER} LIMIT 5"
+
+LAST_TRIP_SAMPLES_SQL = f"""
+WITH t AS ({_T}), o AS (SELECT *, row_number() OVER (PARTITION BY bookingID ORDER BY {_ORDER}) AS k,
+                              count(*) OVER (PARTITION BY bookingID) AS n FROM t)
+SELECT {_COLS}, CAST(n - k + 1 AS INTEGER) AS pos_from_end FROM o WHERE n - k + 1 <= 5"""
+
+ACCELERATION_MAGNITUDE_SQL = f"""
+WITH t AS ({_T})
+SELECT bookingID, second, acceleration_x / 9.8 AS acceleration_x_g, acceleration_y / 9.8 AS acceleration_y_g,
+       acceleration_z / 9.8 AS acceleration_z_g,
+       sqrt(acceleration_x * acceleration_x + acceleration_y * acceleration_y + acceleration_z * acceleration_z) AS magnitude,
+       sqrt((acceleration_x / 9.8) * (acceleration_x / 9.8) + (acceleration_y / 9.8) * (acceleration_y / 9.8)
+            + (acceleration_z / 9.8) * (acceleration_z / 9.8)) AS magnitude_g
+FROM t"""
+
+GYRO_DEGREES_SQL = f"""
+WITH t AS ({_T})
+SELECT bookingID, second, gyro_x * 180 / pi() AS gyro_x_degree, gyro_y * 180 / pi() AS gyro_y_degree,
+       gyro_z * 180 / pi() AS gyro_z_degree FROM t"""
