@@ -86,7 +86,6 @@ def boosted_trees(
         subsamplingRate=subsample,
         seed=seed,
         labelCol=LABEL,
-        checkpointInterval=-1,
     )
     if feature_fraction is not None:
         params["featureSubsetStrategy"] = str(feature_fraction)

@@ -51,7 +51,7 @@ def _classifier(kind: str, n_train: int):
     if kind == "boosted_trees":
         return models.tuned_boosted_trees()
     if kind == "boosted_trees_default":
-        return GBTClassifier(lossType="logistic", seed=models.SEED, labelCol=LABEL, checkpointInterval=-1)
+        return GBTClassifier(lossType="logistic", seed=models.SEED, labelCol=LABEL)
     if kind == "logistic":
         return models.logistic(n_train)
     raise ValueError(f"unknown model kind {kind!r}")
