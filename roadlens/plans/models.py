@@ -312,3 +312,11 @@ def compare_filtered_feature_models(
 
     rows = models.run_parallel([task(n, k) for n, k in kinds], 4)
     return spark.createDataFrame(rows, "model string, auc_hard double, accuracy double, f1 double, auc double")
+
+
+def evaluate_batch_predictions(spark: SparkSession, base: str, predictions: DataFrame) -> DataFrame:
+    """Evaluation mode of batch scoring: hard-label AUC, accuracy and F1 of one prediction
+    per trip against the resolved labels (inner join on the key, NULL labels dropped)."""
+    labels = resolve_labels(tables.trip_labels(spark, base)).where(F.col(LABEL).isNotNull())
+    pairs = predictions.where(F.col("prediction").isNotNull()).join(labels.select(KEY, LABEL), KEY)
+    return metrics.with_rates(metrics.confusion_counts(pairs)).select("n", "auc_hard", "accuracy", "f1")
