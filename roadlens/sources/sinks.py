@@ -77,8 +77,8 @@ def write_predictions_csv(df: DataFrame, root: str, name: str = "predictions") -
 
 
 def save_model(model, root: str, name: str) -> str:
-    """Persist a fitted ``PipelineModel`` (assembler included, so feature order travels
-    with it) as a new snapshot; returns its folder."""
+    """Persist a fitted Spark ML model as a new snapshot and return its folder; for a
+    ``PipelineModel`` the assembler is saved too, so feature order travels with it."""
     path, stamp = snapshot_path(root, name)
     model.write().save(path)
     _record(_active_session(), root.rstrip("/"), name, path, stamp, "model")
