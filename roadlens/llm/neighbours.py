@@ -101,7 +101,7 @@ def _compare(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, *, key: str = "vec_id", vector: str = "embedding", k: int = 5,
-    tables: int = 20, probes: int = 3, seed: int = 11,
+    tables: int = 28, probes: int = 4, seed: int = 11,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and cosine ``score`` of the k nearest rows found.
 
