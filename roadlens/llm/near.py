@@ -112,7 +112,7 @@ def _band_cells(sets: DataFrame) -> DataFrame:
                     cells = mix(cells * np.uint64(0x9E3779B97F4A7C15) + values[:, :, i])
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(cells.view(np.int64)), pa.list_(pa.int64()))], ["set_id", "cells"])
 
-    return sets.select("set_id", "registers").mapInArrow(run, "set_id long, cells array<long>").select("set_id", F.explode("cells").alias("cell"))
+    return sets.select("set_id", "registers").mapInArrow(run, "set_id long, cells array<long>").select("set_id", F.posexplode("cells").alias("band", "cell"))
 
 
 def _estimate(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -132,6 +132,13 @@ def _estimate(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return joined.mapInArrow(run, "a long, b long, likely double")
 
 
+def _linked(one: pa.BinaryScalar, other: pa.BinaryScalar, percent: int) -> bool:
+    """Whether two sets of sorted shingle hashes share enough of their union."""
+    x, y = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
 def _confirm(pairs: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
     """Pairs whose full shingle sets reach the threshold."""
     side = lambda name: full.select(F.col("set_id").alias(name), F.col("shingles").alias(f"s{name}"))
@@ -140,11 +147,7 @@ def _confirm(pairs: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            linked = []
-            for one, other in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * common >= percent * (len(x) + len(y) - common))
+            linked = [_linked(one, other, percent) for one, other in zip(batch.column(2), batch.column(3), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return joined.mapInArrow(run, "a long, b long")
@@ -172,14 +175,15 @@ def _full_sets(docs: DataFrame, sketches: DataFrame, wanted: DataFrame, key: str
     return texts.select("set_id", "_text").mapInArrow(run, "set_id long, shingles binary").dropDuplicates(["set_id"])
 
 
-def _across(cells: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Candidate pairs that share a cell but no component yet.
+def _links_across(cells: DataFrame, roots: DataFrame, sets: DataFrame, full: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Links between sets that share a cell but no component yet.
 
     In each cell, the members of its largest component are dealt to blocks, and the others
-    are compared with every block, so pairs within a component cost nothing.
+    are compared with every block, so pairs within a component cost nothing. A pair is
+    compared in the first band it shares; only its links leave the task.
     """
     placed = cells.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = placed.select("set_id", "cell", F.coalesce("root", "set_id").alias("root"))
+    placed = placed.select("set_id", "band", "cell", F.coalesce("root", "set_id").alias("root"))
     parts = placed.groupBy("cell", "root").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("cell").agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     mixed = mixed.select("cell", F.col("main.root").alias("main"), F.ceil(F.col("main.n") / block_rows).cast("int").alias("blocks"))
@@ -187,34 +191,49 @@ def _across(cells: DataFrame, roots: DataFrame, sets: DataFrame, threshold: floa
     own = F.array(F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     members = members.withColumn("block", F.explode(F.when(F.col("root") == F.col("main"), own).otherwise(every)))
-    members = members.join(sets.select("set_id", "registers", "n_shingles"), "set_id")
+    members = members.join(sets.select("set_id", "registers", "n_shingles"), "set_id").join(full, "set_id")
     groups = F.pmod(F.xxhash64("cell", "block"), F.lit(64 * config.shuffle_partitions(cells.sparkSession)))
-    members = members.select(groups.alias("group"), "cell", "block", "root", "set_id", "n_shingles", "registers")
+    members = members.select(groups.alias("group"), "band", "cell", "block", "root", "set_id", "n_shingles", "registers", "shingles")
+    percent = round(100 * threshold)
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("cell", "ascending"), ("block", "ascending"), ("root", "ascending"), ("set_id", "ascending")]).combine_chunks()
-        cell, block, root, ids, n = (table[c].to_numpy() for c in ("cell", "block", "root", "set_id", "n_shingles"))
-        values = _matrix(table["registers"])
-        out = [], []
+        band, cell, block, root, ids, n = (table[c].to_numpy() for c in ("band", "cell", "block", "root", "set_id", "n_shingles"))
+        values, shingle_bytes = _matrix(table["registers"]), table["shingles"]
+        out = []
         for step in range(1, len(ids)):
             same = (cell[step:] == cell[:-step]) & (block[step:] == block[:-step])
             if not same.any():
                 break
             for at in np.array_split(np.flatnonzero(same & (root[step:] != root[:-step])), 1 + len(ids) // 4096):
-                if len(at):
-                    # cheap bound first: the share of equal registers
-                    at = at[(values[at] == values[at + step]).mean(axis=1) >= threshold - MARGIN - 0.05]
+                if not len(at):
+                    continue
+                equal = values[at] == values[at + step]
+                first = equal.reshape(len(at), -1, BAND).all(axis=2).argmax(axis=1) == band[at]
+                at = at[first & (equal.mean(axis=1) >= threshold - MARGIN - 0.05)]
                 if len(at):
                     likely = likely_similarity(values[at], values[at + step], n[at].astype(float), n[at + step].astype(float))
                     at = at[likely >= threshold - MARGIN]
-                    out[0].append(ids[at])
-                    out[1].append(ids[at + step])
-        a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in out)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                out += [(ids[i], ids[i + step]) for i in at if _linked(shingle_bytes[i], shingle_bytes[i + step], percent)]
+        a, b = np.array(out, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
     return members.groupBy("group").applyInArrow(run, "a long, b long").distinct()
 
 
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs whose ends are not connected yet."""
+    side = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
+    joined = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+    return joined.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+
+
+def _merge(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more ``links``."""
+    links = stage(links, "links")
+    return roots if links.isEmpty() else connected_components(links.union(roots.select("node", "root")))
+
+
 def near_duplicates(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 5, threshold: float = 0.75, block_rows: int = 5000
 ) -> DataFrame:
@@ -223,8 +242,9 @@ def near_duplicates(
     Documents are linked when the Jaccard similarity of their sets of ``size``-word shingles
     reaches ``threshold``; component_id is the smallest key that links lead to, and kept marks
     the document with that key. Equal sets are one node of the graph, so copies cost one
-    sketch. First every set is compared with the likeliest of its cells' leaders; then all
-    candidate pairs that still lie in different components are. A text without words is linked
+    sketch. First every set is compared with the likeliest of its cells' leaders, then with the
+    others that are not connected to it, and at last all candidate pairs that still lie in
+    different components are compared. A text without words is linked
     with nothing. Rows that share a key share the fate of that key.
     """
     sketches = stage(sketch_documents(docs, key=key, text=text, size=size), "sketches")
@@ -234,15 +254,14 @@ def near_duplicates(
     common = cells.groupBy("cell").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("cell", "set_id"), "set_id")).alias("leader")).where("n > 1")
     cells = stage(cells.join(common.select("cell", F.col("leader.set_id").alias("leader")), "cell"), "cells")
 
+    full = stage(_full_sets(docs, sketches, cells.select("set_id").distinct(), key, text, size), "shingle-sets")
     pairs = cells.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
+    pairs = stage(_estimate(pairs, sets, threshold), "leader-pairs")
     best = Window.partitionBy("a").orderBy(F.desc("likely"), "b")
-    likely = _estimate(pairs, sets, threshold).withColumn("n", F.row_number().over(best)).where("n = 1").select("a", "b")
-    full = stage(_full_sets(docs, sketches, cells.select("set_id").distinct(), key, text, size), "shingle-sets")
-    links = stage(_confirm(likely, full, threshold), "links")
-    roots = connected_components(links)
-    more = stage(_confirm(_across(cells.select("set_id", "cell"), roots, sets, threshold, block_rows), full, threshold), "links")
-    if not more.isEmpty():
-        roots = connected_components(more.union(roots.select("node", "root")))
+    likeliest = pairs.withColumn("n", F.row_number().over(best)).where("n = 1")
+    roots = connected_components(_confirm(likeliest, full, threshold))
+    roots = _merge(roots, _confirm(_apart(pairs, roots), full, threshold))
+    roots = _merge(roots, _links_across(cells, roots, sets, full, threshold, block_rows))
 
     placed = sketches.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("doc").alias("least"))
