@@ -106,8 +106,8 @@ def model_tag_leaderboard(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         "auc",
         "auc_hard",
-        "accuracy",
-        "f1",
+        F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"),
+        F.coalesce("f1", F.lit(0.0)).alias("f1"),
         rank.cast("int").alias("rank"),
     )
 

@@ -157,11 +157,17 @@ def _with_mean(rows: list[dict]) -> list[dict]:
     return [{**r, "auc_std": None} for r in rows] + [mean]
 
 
-def cross_validate_boosted_trees(spark: SparkSession, base: str, k: int = 5, seed: int = 1234) -> DataFrame:
-    """Five-fold stratified cross-validation of the production boosted trees: per-fold
-    hard-label AUC, accuracy and F1, plus their means and the spread of AUC."""
+def cross_validate_boosted_trees(
+    spark: SparkSession, base: str, k: int = 5, seed: int = 1234, settings: dict | None = None
+) -> DataFrame:
+    """Five-fold stratified cross-validation of boosted trees: per-fold hard-label AUC,
+    accuracy and F1, plus their means and the spread of AUC.
+
+    settings: learning_rate, max_depth, n_rounds and min_child_weight; by default a plain
+    model of 100 rounds, where ``models.TUNED_GBT`` has the production values."""
+    chosen = settings or {"learning_rate": 0.1, "max_depth": 3, "n_rounds": 100}
     data = labelled_feature_table(spark, base)
-    rows = _with_mean(_cross_validate(data, lambda _: models.tuned_boosted_trees(), k, seed))
+    rows = _with_mean(_cross_validate(data, lambda _: models.tuned_boosted_trees(**chosen), k, seed))
     return spark.createDataFrame(
         [(r["fold"], r["auc_hard"], r["accuracy"], r["f1"], r["auc_std"]) for r in rows],
         "fold int, auc_hard double, accuracy double, f1 double, auc_std double",

@@ -35,8 +35,9 @@ def refresh_features_for_late_samples(
     """
     samples = tables.telemetry(spark, base)
     ts = F.col("recv_ts")
-    before = samples.where(ts < F.lit(cutoff))
-    late = samples.where(ts >= F.lit(cutoff))
+    start = F.lit(str(cutoff)).cast("timestamp_ntz")  # receive times have no zone
+    before = samples.where(ts < start)
+    late = samples.where(ts >= start)
     root = output_root(spark, out_root)
     existing = spark.read.parquet(
         write_snapshot(to_long(trip_features(before), TRIP_FEATURES), root, "features_before_cutoff")

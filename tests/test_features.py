@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import assert_rows_match, duck
+from sqlcheck import assert_rows_match, duck
 from roadlens.operators.features import to_long, trip_features
 from roadlens.operators.stats import grouped_stats
 from roadlens.plans import features as plan

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_multiset_match, duck
+from sqlcheck import assert_multiset_match, duck
 from roadlens.plans import evaluation as ev
 from roadlens.plans import features as fe
 from roadlens.plans import profile as pr
