@@ -12,7 +12,6 @@ import hashlib
 import statistics
 from itertools import product
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from roadlens.operators.labels import resolve_labels
 from roadlens.operators.sampling import holdout_split, stratified_folds
 from roadlens.schema import KEY, LABEL, TRIP_FEATURES
 from roadlens.sources import tables
-from roadlens.sources.sinks import latest_snapshot, load_model, save_model, write_predictions_csv
+from roadlens.sources.sinks import latest_snapshot, load_model, save_model, write_predictions_csv, write_snapshot
 
 PRODUCTION_MODEL = "danger_model"
 
@@ -85,42 +84,46 @@ def logistic_holdout(spark: SparkSession, base: str) -> DataFrame:
     return _holdout_predictions(spark, base, "logistic")
 
 
-def _fingerprint(spark: SparkSession, base: str, what: str) -> str:
-    """Key of a saved model: input location, input size and latest receive time."""
-    t = tables.read_raw(spark, base, "telemetry").agg(F.count(F.lit(1)), F.max("recv_ts")).first()
-    labels = tables.trip_labels(spark, base).count()
-    raw = f"{what}|{base}|{t[0]}|{t[1]}|{labels}"
-    return hashlib.sha1(raw.encode()).hexdigest()[:16]
+def input_fingerprint(spark: SparkSession, base: str, settings: str) -> str:
+    """Name part of a saved model: its settings and a checksum of all samples and labels,
+    which any changed, added or missing row alters and their order does not."""
+    parts = [settings]
+    for table in (tables.telemetry(spark, base), tables.trip_labels(spark, base)):
+        row = F.xxhash64(*table.columns).cast("decimal(20,0)")
+        parts += map(str, table.agg(F.count("*"), F.sum(row)).first())
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
-def production_model(spark: SparkSession, base: str, out_root: str | None = None) -> tuple[PipelineModel, DataFrame]:
-    """The tuned boosted-tree pipeline fitted on the training part of the holdout split,
-    with the holdout trips. A model saved for the same inputs is reused."""
+def holdout_model(
+    spark: SparkSession, base: str, out_root: str | None = None, settings: dict | None = None
+) -> tuple[str, DataFrame]:
+    """The folder of a boosted-tree pipeline fitted on the training part of the holdout split,
+    and the holdout trips. One saved earlier for the same settings and rows is reused.
+
+    settings: as for ``models.tuned_boosted_trees``, by default its production values."""
+    chosen = settings or {}
     root = output_root(spark, out_root)
-    name = f"models/{PRODUCTION_MODEL}-{_fingerprint(spark, base, 'gbt-holdout')}"
+    name = f"models/holdout-{input_fingerprint(spark, base, repr(sorted((models.TUNED_GBT | chosen).items())))}"
     data = _with_split(labelled_feature_table(spark, base), 0.2, 1234)
-    test = data.where(F.col("split") == "test")
     path = latest_snapshot(spark, root, name)
-    if path is not None:
-        return load_model(path, GBTClassificationModel), test
-    train = data.where(F.col("split") == "train")
-    model = models.fit(train, TRIP_FEATURES, models.tuned_boosted_trees())
-    save_model(model, root, name)
-    return model, test
+    if path is None:
+        train = data.where(F.col("split") == "train")
+        path = save_model(models.fit(train, TRIP_FEATURES, models.tuned_boosted_trees(**chosen)), root, name)
+    return path, data.where(F.col("split") == "test")
 
 
 def boosted_trees_holdout(spark: SparkSession, base: str) -> DataFrame:
     """Production-style boosted trees (rate 0.05, depth 6, 500 rounds, 0.7 subsampling)
     scored on the holdout trips."""
-    model, test = production_model(spark, base)
-    return models.score(model, test, keep=(KEY, LABEL))
+    path, test = holdout_model(spark, base)
+    return models.score(load_model(path, GBTClassificationModel), test, keep=(KEY, LABEL))
 
 
 def feature_ranking(spark: SparkSession, base: str) -> DataFrame:
     """The 83 features ranked by importance in the production boosted-tree model."""
-    model, _ = production_model(spark, base)
+    path, _ = holdout_model(spark, base)
     return spark.createDataFrame(
-        models.feature_ranking(model), "feature string, importance double, rank int"
+        models.feature_ranking(load_model(path, GBTClassificationModel)), "feature string, importance double, rank int"
     )
 
 
@@ -260,27 +263,27 @@ def tune_train_save_model(
 
 
 def score_trips_batch(
-    spark: SparkSession, base: str, model_path: str | None = None, out_root: str | None = None
+    spark: SparkSession, base: str, model_path: str | None = None, out_root: str | None = None, evaluate: bool = False
 ) -> DataFrame:
     """Build trip features from all telemetry, apply the saved danger classifier and
     write one prediction per trip as headed CSV ordered by key.
 
-    ``model_path`` names a saved pipeline; it must exist and end in a boosted-tree
-    classifier. Without it the production model saved for these inputs is used (fitted
-    and saved first if there is none).
+    model_path: a saved pipeline that ends in a boosted-tree classifier, by default the one
+    that ``tune_train_save_model`` saved last below the output root. Scoring never trains:
+    without a model it fails. With ``evaluate``, accuracy, F1 and AUC against the labels are
+    written beside the predictions, as ``trip_predictions_batch_evaluation``.
     """
-    if model_path is not None:
-        model = load_model(model_path, GBTClassificationModel)
-    else:
-        model, _ = production_model(spark, base, out_root)
-    features = trip_features(tables.telemetry(spark, base))
-    preds = models.score(model, features, keep=(KEY,))
-    path = write_predictions_csv(preds, output_root(spark, out_root), "trip_predictions_batch")
-    return (
-        spark.read.schema("bookingID bigint, prediction int, probability double")
-        .option("header", True)
-        .csv(path)
-    )
+    root = output_root(spark, out_root)
+    model_path = model_path or latest_snapshot(spark, root, f"models/{PRODUCTION_MODEL}")
+    if model_path is None:
+        raise FileNotFoundError(f"no danger classifier below {root}/models: run tune_train_save_model first or name a model")
+    model = load_model(model_path, GBTClassificationModel)
+    preds = models.score(model, trip_features(tables.telemetry(spark, base)), keep=(KEY,))
+    path = write_predictions_csv(preds, root, "trip_predictions_batch")
+    written = spark.read.schema("bookingID bigint, prediction int, probability double").option("header", True).csv(path)
+    if evaluate:
+        write_snapshot(evaluate_batch_predictions(spark, base, written), root, "trip_predictions_batch_evaluation")
+    return written
 
 
 def compare_filtered_feature_models(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.config import output_root
+from roadlens.config import checkpoint_dir, output_root
 from roadlens.functions.columns import is_missing
 from roadlens.operators import quality
 from roadlens.operators.features import trip_features
@@ -106,7 +106,9 @@ def feature_label_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Absolute Pearson correlation of every pair among the 83 features and the label."""
     wide = trip_features(tables.telemetry(spark, base))
     labels = resolve_labels(tables.trip_labels(spark, base)).select(KEY, LABEL)
-    rows = wide.join(labels, KEY, "left")
+    checkpoint_dir(spark)
+    # Stored once: the correlations pass over the features twice.
+    rows = wide.join(labels, KEY, "left").checkpoint()
     return quality.abs_correlations(rows, TRIP_FEATURES + [LABEL])
 
 

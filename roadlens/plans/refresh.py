@@ -1,4 +1,8 @@
-"""Incremental refresh of the trip feature table for samples that arrived late."""
+"""Incremental refresh of a stored trip feature table for samples that arrived late.
+
+The table is a log of feature rows. The first build writes every trip, a refresh only the
+trips that received samples since; readers take the newest rows of each trip.
+"""
 
 from __future__ import annotations
 
@@ -7,44 +11,36 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.config import output_root
 from roadlens.operators.features import to_long, trip_features
 from roadlens.schema import KEY, TRIP_FEATURES
 from roadlens.sources import tables
-from roadlens.sources.sinks import write_snapshot
+from roadlens.streaming.batchlog import BatchLog, latest_per_key
 
 DEFAULT_CUTOFF = dt.datetime(2026, 3, 20)
+TABLE = "refreshed_trip_features"
+_ROWS = "bookingID bigint, feature string, value double"
+
+
+def _received_from(cutoff: dt.datetime):
+    return F.col("recv_ts") >= F.lit(str(cutoff)).cast("timestamp_ntz")  # receive times have no zone
 
 
-def merge_touched(existing: DataFrame, recomputed: DataFrame, touched: DataFrame) -> DataFrame:
-    """Feature table after an upsert: rows of touched trips come from ``recomputed``,
-    all other trips keep their ``existing`` rows; ``touched`` marks the trips rewritten."""
-    keep = existing.join(touched, KEY, "left_anti").withColumn("touched", F.lit(False))
-    new = recomputed.withColumn("touched", F.lit(True))
-    return keep.unionByName(new)
+def build_features_before(spark: SparkSession, base: str, cutoff: dt.datetime, root: str) -> None:
+    """Start the table below ``root`` from the samples received before ``cutoff``."""
+    early = tables.telemetry(spark, base).where(~_received_from(cutoff))
+    BatchLog(root, TABLE).write(to_long(trip_features(early), TRIP_FEATURES), 0)
 
 
-def refresh_features_for_late_samples(
-    spark: SparkSession, base: str, cutoff: dt.datetime = DEFAULT_CUTOFF, out_root: str | None = None
-) -> DataFrame:
-    """Recompute features only for trips that received samples at or after ``cutoff``
-    and merge them into the table built from the earlier samples.
+def refresh_features(spark: SparkSession, base: str, cutoff: dt.datetime, root: str) -> DataFrame:
+    """The feature table with all samples received so far, ``touched`` where a trip has some
+    from ``cutoff`` on.
 
-    The earlier table is written once per cutoff; the refresh writes only the touched
-    trips' rows as a new snapshot, so a rerun with the same cutoff yields the same table.
+    Only touched trips are computed and written. A rerun with the same cutoff replaces its
+    own rows, so the table stays as it is.
     """
     samples = tables.telemetry(spark, base)
-    ts = F.col("recv_ts")
-    start = F.lit(str(cutoff)).cast("timestamp_ntz")  # receive times have no zone
-    before = samples.where(ts < start)
-    late = samples.where(ts >= start)
-    root = output_root(spark, out_root)
-    existing = spark.read.parquet(
-        write_snapshot(to_long(trip_features(before), TRIP_FEATURES), root, "features_before_cutoff")
-    )
-    touched = late.select(KEY).distinct()
-    affected = samples.join(touched, KEY, "left_semi")
-    delta = spark.read.parquet(
-        write_snapshot(to_long(trip_features(affected), TRIP_FEATURES), root, "features_late_refresh")
-    )
-    return merge_touched(existing, delta, touched).select(KEY, "feature", "value", "touched")
+    touched = samples.where(_received_from(cutoff)).select(KEY).distinct()
+    log, batch = BatchLog(root, TABLE), int((cutoff - dt.datetime(1970, 1, 1)).total_seconds())
+    log.write(to_long(trip_features(samples.join(touched, KEY, "left_semi")), TRIP_FEATURES), batch)
+    table = latest_per_key(log.read(spark, _ROWS, upto=batch), KEY)
+    return table.select(KEY, "feature", "value", (F.col("batch_id") == batch).alias("touched"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +57,10 @@ def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest completed snapshot of ``name``, or None."""
     try:
         manifest = spark.read.parquet(f"{root.rstrip('/')}/{name}/{MANIFEST}")
-    except Exception:  # no manifest yet: nothing written
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing written yet
     row = manifest.orderBy(F.col("stamp").desc()).select("path").first()
     return row["path"] if row else None
 
