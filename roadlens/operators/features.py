@@ -67,15 +67,32 @@ def trip_support_features(samples: DataFrame, hot_rows: int | None = None) -> Da
     return _finish_support(stats).select(KEY, *SUPPORT_FEATURES)
 
 
-def to_long(wide: DataFrame, features: list[str], keep: list[str] | None = None) -> DataFrame:
-    """``(bookingID, [keep...], feature, value)``: one row per trip and feature."""
-    ids = [KEY] + list(keep or [])
+def session_features(samples: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """Like :func:`trip_features`, but per ``session_id``. The seconds of a session need not
+    start at 0, so ``max_sec`` counts from its first one."""
+    support = support_spec()
+    spec = {**sensor_spec(), **support, TIME: {**support[TIME], "min": "_min_second"}}
+    stats = grouped_stats(samples, "session_id", spec, hot_rows)
+    length = F.col(_MAX_SECOND) - F.col("_min_second") + F.lit(1.0)
+    return stats.withColumn("max_sec", length).select("session_id", *TRIP_FEATURES)
+
+
+def to_long(wide: DataFrame, features: list[str], keep: list[str] | None = None, key: str = KEY) -> DataFrame:
+    """``(key, [keep...], feature, value)``: one row per trip and feature."""
+    ids = [key] + list(keep or [])
     cast = wide.select(*ids, *[F.col(f).cast("double").alias(f) for f in features])
     return cast.unpivot(ids, features, "feature", "value")
 
 
-def to_wide(long: DataFrame, features: list[str]) -> DataFrame:
-    """Inverse of :func:`to_long` for a known feature list (one row per trip)."""
-    return long.groupBy(KEY).agg(
-        *[F.max(F.when(F.col("feature") == f, F.col("value"))).alias(f) for f in features]
+def compare_features(table: DataFrame, other: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Two long feature tables side by side: ``(bookingID, feature, value, other_value, same)``,
+    rows of either. ``same`` allows a difference of ``tolerance`` times the larger of 1 and
+    ``|value|``, as sums taken in another order differ in their last digits."""
+    ids = [KEY, "feature"]
+    both = table.select(*ids, "value", F.lit(True).alias("_a")).join(
+        other.select(*ids, F.col("value").alias("other_value"), F.lit(True).alias("_b")), ids, "full_outer"
     )
+    value, second = F.col("value"), F.col("other_value")
+    close = F.abs(value - second) <= tolerance * F.greatest(F.lit(1.0), F.abs(value))
+    same = F.col("_a").isNotNull() & F.col("_b").isNotNull() & (value.eqNullSafe(second) | F.coalesce(close, F.lit(False)))
+    return both.select(*ids, "value", "other_value", same.alias("same"))

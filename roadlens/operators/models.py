@@ -144,12 +144,20 @@ def run_parallel(tasks: Sequence[Callable], parallelism: int = 8) -> list:
         return list(pool.map(lambda t: t(), tasks))
 
 
-def feature_ranking(model: PipelineModel) -> list[tuple[str, float, int]]:
-    """``(feature, importance, rank)`` from the classifier's importances and the
-    assembler's input order; rank 1 is the largest, ties by feature order."""
+def _ranked(model: PipelineModel, weights) -> list[tuple[str, float, int]]:
+    """``(feature, weight, rank)`` in the assembler's input order; rank 1 is the largest."""
     assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
     names = [c[len("_im_"):] for c in assembler.getInputCols()]
-    importances = model.stages[-1].featureImportances.toArray()
-    order = sorted(range(len(names)), key=lambda i: (-importances[i], i))
+    order = sorted(range(len(names)), key=lambda i: (-weights[i], names[i]))
     rank = {i: r + 1 for r, i in enumerate(order)}
-    return [(names[i], float(importances[i]), rank[i]) for i in range(len(names))]
+    return [(names[i], float(weights[i]), rank[i]) for i in range(len(names))]
+
+
+def feature_ranking(model: PipelineModel) -> list[tuple[str, float, int]]:
+    """Features by importance in a tree model, ties by name."""
+    return _ranked(model, model.stages[-1].featureImportances.toArray())
+
+
+def coefficient_ranking(model: PipelineModel) -> list[tuple[str, float, int]]:
+    """Features by signed coefficient in a logistic regression, ties by name."""
+    return _ranked(model, model.stages[-1].coefficients.toArray())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadlens.config import small_side
 from roadlens.functions.columns import sample_order
 from roadlens.operators.quantiles import number_rows, ranked_quantiles
-from roadlens.schema import KEY, LABEL, TELEMETRY_COLUMNS, TIME
+from roadlens.schema import KEY, LABEL, TIME
 
 # Tie-break order of samples that share a second (after the time itself).
 TIE_CHANNELS = [
@@ -157,7 +157,3 @@ def rows_at_max(samples: DataFrame, value: str) -> DataFrame:
     """All rows whose ``value`` equals its global maximum (ties kept; none if no value)."""
     top = samples.agg(F.max(value).alias("_top"))
     return samples.join(F.broadcast(top), F.col(value) == F.col("_top"), "left_semi")
-
-
-def telemetry_columns(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    return df.select(*TELEMETRY_COLUMNS, *extra)

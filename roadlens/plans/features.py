@@ -95,7 +95,7 @@ def _stat_sql(stat: str, x: str, m: str) -> str:
     }[stat]
 
 
-def _trip_features_wide_sql() -> str:
+def trip_features_sql(samples: str = "telemetry") -> str:
     cols = ", ".join(
         f"{_clean(c)} AS {c}"
         for c in ["Accuracy", "acceleration_x", "acceleration_y", "acceleration_z", "gyro_x", "gyro_y", "gyro_z", "second", "Speed"]
@@ -105,7 +105,7 @@ def _trip_features_wide_sql() -> str:
         f"{_stat_sql(s, c, 'm_' + n)} AS {s}_{n}" for n, c in FEATURE_CHANNELS.items() for s in STATS
     )
     return f"""
-WITH t AS (SELECT bookingID, {cols} FROM telemetry),
+WITH t AS (SELECT bookingID, {cols} FROM {samples}),
 m AS (SELECT bookingID, {means} FROM t GROUP BY bookingID)
 SELECT t.bookingID, {stats},
        min(Accuracy) AS min_accuracy, quantile_cont(Accuracy, 0.5) AS median_accuracy,
@@ -115,7 +115,7 @@ FROM t JOIN m ON t.bookingID = m.bookingID
 GROUP BY t.bookingID"""
 
 
-def _unpivot_sql(inner: str, features: list[str], extra: str = "") -> str:
+def unpivot_sql(inner: str, features: list[str], extra: str = "") -> str:
     cols = ", ".join(features)
     return f"""
 WITH w AS ({inner})
@@ -123,7 +123,7 @@ SELECT bookingID, feature, CAST(value AS DOUBLE) AS value{extra}
 FROM w UNPIVOT INCLUDE NULLS (value FOR feature IN ({cols}))"""
 
 
-TRIP_FEATURE_TABLE_SQL = _unpivot_sql(_trip_features_wide_sql(), TRIP_FEATURES)
+TRIP_FEATURE_TABLE_SQL = unpivot_sql(trip_features_sql(), TRIP_FEATURES)
 
 RESOLVED_LABELS_SQL = """
 SELECT bookingID, CASE WHEN count(*) > 1 THEN 1 ELSE max(label) END AS label,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import statistics
+from functools import reduce
 from itertools import product
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -20,12 +21,15 @@ from roadlens.config import checkpoint_dir, output_root
 from roadlens.operators import metrics, models
 from roadlens.operators.features import trip_features
 from roadlens.operators.labels import resolve_labels
+from roadlens.operators.quantiles import range_numbered
 from roadlens.operators.sampling import holdout_split, stratified_folds
-from roadlens.schema import KEY, LABEL, TRIP_FEATURES
+from roadlens.plans.signal import filtered_features_wide
+from roadlens.schema import FILTERED_MODEL_FEATURES, KEY, LABEL, TRIP_FEATURES
 from roadlens.sources import tables
-from roadlens.sources.sinks import latest_snapshot, load_model, save_model, write_predictions_csv, write_snapshot
+from roadlens.sources.sinks import latest_snapshot, load_model, read_latest, save_model, write_predictions_csv, write_snapshot
 
 PRODUCTION_MODEL = "danger_model"
+BATCH_EVALUATION = "trip_predictions_batch_evaluation"
 
 
 def labelled_feature_table(spark: SparkSession, base: str) -> DataFrame:
@@ -37,6 +41,12 @@ def labelled_feature_table(spark: SparkSession, base: str) -> DataFrame:
     return data.checkpoint(eager=True)
 
 
+def labelled_filtered_features(spark: SparkSession, base: str) -> DataFrame:
+    """As :func:`labelled_feature_table`, with the features of the low-passed signals."""
+    labels = resolve_labels(tables.trip_labels(spark, base)).where(F.col(LABEL).isNotNull())
+    return filtered_features_wide(spark, base).join(labels.select(KEY, LABEL), KEY, "inner").checkpoint(eager=True)
+
+
 def _with_split(data: DataFrame, test_size: float, seed: int) -> DataFrame:
     split = holdout_split(data.select(KEY, LABEL), test_size, seed).select(KEY, "split")
     return data.join(split, KEY).checkpoint(eager=True)
@@ -282,23 +292,27 @@ def score_trips_batch(
     path = write_predictions_csv(preds, root, "trip_predictions_batch")
     written = spark.read.schema("bookingID bigint, prediction int, probability double").option("header", True).csv(path)
     if evaluate:
-        write_snapshot(evaluate_batch_predictions(spark, base, written), root, "trip_predictions_batch_evaluation")
+        write_snapshot(evaluate_batch_predictions(spark, base, written), root, BATCH_EVALUATION)
     return written
 
 
+def score_and_evaluate_trips(
+    spark: SparkSession, base: str, model_path: str | None = None, out_root: str | None = None
+) -> DataFrame:
+    """``score_trips_batch`` with its evaluation, which is returned: one row with the number of
+    trips scored, of those with a label, their confusion counts and metrics."""
+    root = output_root(spark, out_root)
+    score_trips_batch(spark, base, model_path, root, evaluate=True)
+    return read_latest(spark, root, BATCH_EVALUATION)
+
+
 def compare_filtered_feature_models(
     spark: SparkSession, base: str, test_size: float = 0.25, seed: int = 1234
 ) -> DataFrame:
     """Leaderboard on the low-pass filtered features (77 statistics and mean filtered
     magnitude): decision tree, random forest, boosted trees and L2 logistic regression on
     one 75/25 holdout, with hard-label AUC, accuracy, F1 and score AUC."""
-    from roadlens.plans.signal import filtered_features_wide
-    from roadlens.schema import FILTERED_MODEL_FEATURES
-
-    wide = filtered_features_wide(spark, base)
-    labels = resolve_labels(tables.trip_labels(spark, base)).where(F.col(LABEL).isNotNull())
-    data = wide.join(labels.select(KEY, LABEL), KEY, "inner").checkpoint(eager=True)
-    data = _with_split(data, test_size, seed)
+    data = _with_split(labelled_filtered_features(spark, base), test_size, seed)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
     n_train = train.count()
@@ -324,8 +338,84 @@ def compare_filtered_feature_models(
 
 
 def evaluate_batch_predictions(spark: SparkSession, base: str, predictions: DataFrame) -> DataFrame:
-    """Evaluation mode of batch scoring: hard-label AUC, accuracy and F1 of one prediction
-    per trip against the resolved labels (inner join on the key, NULL labels dropped)."""
+    """Evaluation mode of batch scoring: ``trips`` predicted, and the confusion counts, hard-label
+    AUC, accuracy and F1 of the ``n`` trips among them that have a resolved label."""
     labels = resolve_labels(tables.trip_labels(spark, base)).where(F.col(LABEL).isNotNull())
     pairs = predictions.where(F.col("prediction").isNotNull()).join(labels.select(KEY, LABEL), KEY)
-    return metrics.with_rates(metrics.confusion_counts(pairs)).select("n", "auc_hard", "accuracy", "f1")
+    return metrics.with_rates(metrics.confusion_counts(pairs)).select(
+        F.lit(predictions.count()).cast("long").alias("trips"), "n", "tp", "fp", "fn", "tn", "auc_hard", "accuracy", "f1"
+    )
+
+
+def _section(df: DataFrame, name: str, order: list, x: str, y: str | None = None, item: str | None = None) -> DataFrame:
+    """Rows of one part of a model report, numbered from 1 in ``order``."""
+    numbered = range_numbered(df.withColumn("_section", F.lit(name)), ["_section"], order, "_n")
+    return numbered.select(
+        F.lit(name).alias("section"),
+        (F.col("_n") + 1).cast("int").alias("position"),
+        (F.col(item) if item else F.lit(None)).cast("string").alias("item"),
+        F.col(x).cast("double").alias("x"),
+        (F.col(y) if y else F.lit(None)).cast("double").alias("y"),
+    )
+
+
+def _items(row: DataFrame, section: str, values: dict) -> DataFrame:
+    """One-row ``row`` turned into items of a model report, in the order of ``values``."""
+    cells = F.array(*[F.struct(F.lit(k).alias("item"), v.cast("double").alias("x")) for k, v in values.items()])
+    return row.select(F.posexplode(cells).alias("i", "c")).select(
+        F.lit(section).alias("section"), (F.col("i") + 1).alias("position"), "c.item", "c.x", F.lit(None).cast("double").alias("y")
+    )
+
+
+def model_report(model, scored: DataFrame) -> DataFrame:
+    """``(section, position, item, x, y)``: confusion matrix, class report, ROC and
+    precision-recall curve of ``scored`` trips, and the features ranked by importance."""
+    spark = scored.sparkSession
+    counts = metrics.with_rates(metrics.confusion_counts(scored))
+    cells = {"00": F.col("tn"), "01": F.col("fp"), "10": F.col("fn"), "11": F.col("tp")}
+    per_class = metrics.classification_report(scored).where("row_label IN ('0', '1')").groupBy().pivot("row_label", ["0", "1"])
+    rates = per_class.agg(*[F.first(m).alias(m) for m in ("precision", "recall", "f1")])
+    overall = counts.select("accuracy", "auc_hard").join(F.broadcast(metrics.score_auc(scored).select("auc")), how="left")
+    report = {f"{m}_{c}": F.col(f"{c}_{m}") for c in "01" for m in ("precision", "recall", "f1")}
+    report |= {m: F.col(m) for m in ("accuracy", "auc_hard", "auc")}
+    ranking = spark.createDataFrame(models.feature_ranking(model), "feature string, importance double, rank int")
+    parts = [
+        _items(counts, "confusion", cells),
+        _items(rates.join(F.broadcast(overall), how="left"), "report", report),
+        _section(metrics.roc_curve(scored), "roc", [F.col("point")], "fpr", "tpr"),
+        _section(metrics.pr_curve(scored), "pr", [F.col("threshold").desc_nulls_last()], "recall", "precision"),
+        _section(ranking, "ranking", [F.col("rank")], "importance", item="feature"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def holdout_evaluation_report(
+    spark: SparkSession, base: str, test_size: float = 0.25, seed: int = 1234
+) -> DataFrame:
+    """Full report of a decision tree, a random forest and boosted trees, each fitted with its
+    default settings and judged on the same held-out trips: ``(model, section, position, item,
+    x, y)``, sections as in :func:`model_report`."""
+    data = _with_split(labelled_feature_table(spark, base), test_size, seed)
+    train, test = (data.where(F.col("split") == part) for part in ("train", "test"))
+
+    def report(name: str, kind: str):
+        def run():
+            model = models.fit(train, TRIP_FEATURES, _classifier(kind, 0))
+            scored = models.score(model, test, keep=(KEY, LABEL)).checkpoint(eager=True)
+            return model_report(model, scored).select(F.lit(name).alias("model"), "*")
+
+        return run
+
+    kinds = {"decision_tree": "decision_tree", "random_forest": "random_forest", "boosted_trees": "boosted_trees_default"}
+    return reduce(DataFrame.unionByName, models.run_parallel([report(n, k) for n, k in kinds.items()], 3))
+
+
+def logistic_coefficient_ranking(
+    spark: SparkSession, base: str, test_size: float = 0.2, seed: int = 1234
+) -> DataFrame:
+    """What raises and what lowers the danger score: ``(feature, coefficient, rank)`` of the L2
+    logistic regression on the low-pass filtered features, largest coefficient first."""
+    data = _with_split(labelled_filtered_features(spark, base), test_size, seed)
+    train = data.where(F.col("split") == "train")
+    model = models.fit(train, FILTERED_MODEL_FEATURES, models.logistic(train.count()))
+    return spark.createDataFrame(models.coefficient_ranking(model), "feature string, coefficient double, rank int")

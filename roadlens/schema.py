@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -82,12 +81,28 @@ DICTIONARY_SCHEMA = StructType(
     ]
 )
 
+LOGGER_SCHEMA = StructType(
+    [StructField(KEY, LongType(), False)]
+    + [StructField(c, DoubleType(), True) for c in ["second", *MOTION, "Speed"]]
+)
+
+SESSIONS_SCHEMA = StructType(
+    [
+        StructField("session_id", LongType(), False),
+        StructField("device_id", LongType(), False),
+        StructField("opened_at", TimestampNTZType(), False),
+        StructField("closed_at", TimestampNTZType(), True),
+    ]
+)
+
 SCHEMAS = {
     "telemetry": TELEMETRY_SCHEMA,
     "trip_labels": LABELS_SCHEMA,
     "trip_predictions": PREDICTIONS_SCHEMA,
     "fit_history": FIT_HISTORY_SCHEMA,
     "sensor_dictionary": DICTIONARY_SCHEMA,
+    "logger_samples": LOGGER_SCHEMA,
+    "device_sessions": SESSIONS_SCHEMA,
 }
 
 # Feature channels: short feature name -> telemetry column.
@@ -126,21 +141,3 @@ FILTERED_CHANNELS = {
 FILTERED_MODEL_FEATURES = [f"{s}_{c}" for c in FILTERED_CHANNELS for s in STATS] + [
     "total_magnitude"
 ]
-
-LONG_FEATURE_SCHEMA = StructType(
-    [
-        StructField(KEY, LongType(), False),
-        StructField("feature", StringType(), False),
-        StructField("value", DoubleType(), True),
-    ]
-)
-
-PREDICTION_OUTPUT_SCHEMA = StructType(
-    [
-        StructField(KEY, LongType(), False),
-        StructField("prediction", IntegerType(), True),
-        StructField("probability", DoubleType(), True),
-    ]
-)
-
-BOOL = BooleanType()

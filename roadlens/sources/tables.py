@@ -7,9 +7,11 @@ declaration from file metadata before any data is read.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from roadlens.functions.columns import nan_to_null
 from roadlens.schema import SCHEMAS
@@ -88,6 +90,15 @@ def sensor_dictionary(spark: SparkSession, base: str) -> DataFrame:
     return read_raw(spark, base, "sensor_dictionary")
 
 
+def logger_samples(spark: SparkSession, base: str) -> DataFrame:
+    """Samples of loggers mounted in vehicles, NaN made NULL."""
+    return clean_doubles(read_raw(spark, base, "logger_samples"))
+
+
+def device_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return read_raw(spark, base, "device_sessions")
+
+
 def list_input_files(spark: SparkSession, path: str, suffix: str = ".csv") -> DataFrame:
     """Files directly in ``path`` whose name ends with ``suffix`` (not recursive), as a
     one-column table of paths. Only file metadata is read."""
@@ -118,3 +129,28 @@ def read_csv_parts(
         .csv(path)
     )
     return clean_doubles(df)
+
+
+def union_csv_parts(spark: SparkSession, path: str, schema: StructType, suffix: str = ".csv") -> DataFrame:
+    """Headed CSV parts in one folder as one table, columns matched by exact name.
+
+    Parts may order their columns differently, lack some (NULL in their rows) or have others
+    (left out). Spark binds CSV columns by position, so the first line of every part is read
+    first, and all parts with the same header are then read together.
+    """
+    lines = spark.read.option("pathGlobFilter", f"*{suffix}").text(path)
+    starts = lines.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("_n"))
+    headers = starts.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "_n").alias("header"))
+    layouts: dict[str, list[str]] = {}
+    for part in headers.collect():  # one short line per file, as many as the reader lists anyway
+        layouts.setdefault(part["header"], []).append(part["file_path"])
+    types = {f.name: f.dataType for f in schema.fields}
+    table = spark.createDataFrame([], StructType([StructField(n, t) for n, t in types.items()]))
+    for header, files in sorted(layouts.items()):
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        if len(set(names)) < len(names):
+            raise SchemaMismatch(f"{files[0]}: a column name occurs twice in {header}")
+        stored = StructType([StructField(n if n in types else f"_other_{i}", types.get(n, StringType())) for i, n in enumerate(names)])
+        part = spark.read.schema(stored).option("header", True).option("mode", "FAILFAST").csv(files)
+        table = table.unionByName(part.select(*[n for n in names if n in types]), allowMissingColumns=True)
+    return clean_doubles(table)

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["telemetry", "trip_labels", "trip_predictions", "fit_history", "sensor_dictionary"]
+TABLES = ["telemetry", "trip_labels", "trip_predictions", "fit_history", "sensor_dictionary", "device_sessions"]
 
 
 def duck(base: str, sql: str):

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from sqlcheck import assert_multiset_match, duck
+from roadlens.plans import drift
 from roadlens.plans import evaluation as ev
 from roadlens.plans import features as fe
 from roadlens.plans import profile as pr
+from roadlens.plans import repair
 from roadlens.plans import trips as tr
 
 CASES = {
@@ -49,6 +51,9 @@ CASES = {
     "score_auc": (ev.score_auc, ev.SCORE_AUC_SQL),
     "classification_report": (ev.classification_report, ev.CLASSIFICATION_REPORT_SQL),
     "prediction_parity": (ev.prediction_parity, ev.PREDICTION_PARITY_SQL),
+    "deduplicate_telemetry": (repair.deduplicate_telemetry, repair.DEDUPLICATED_TELEMETRY_SQL),
+    "rebuild_stale_key_trips": (repair.rebuild_stale_key_trips, repair.STALE_KEY_TRIPS_SQL),
+    "trip_feature_drift": (drift.trip_feature_drift, drift.TRIP_FEATURE_DRIFT_SQL),
     "clean_fit_history": (ev.clean_fit_history, ev.CLEAN_FIT_HISTORY_SQL),
 }
 
