@@ -1,8 +1,8 @@
 """Data-quality profiles: shapes, missing cells, ranges, distributions and correlations.
 
 Every report is a handful of global aggregates (partial aggregation on each task, one
-small final merge); exact quantiles use the distributed sort of
-:mod:`roadlens.operators.quantiles`, never a single task holding a whole column.
+small final merge); exact quantiles sort only the values near each quantile
+(:mod:`roadlens.operators.quantiles`), never a whole column.
 """
 
 from __future__ import annotations

@@ -4,7 +4,8 @@
 partitioning on (group, order), so a group larger than a task's share is spread over
 several tasks. Each row learns its position from per-partition block counts (a table of
 at most ``partitions + groups`` rows). It serves the few oversized groups of a table
-(``split_hot``) and whole-column ranks; ordinary groups use a plain window.
+(``split_hot``) and global ranks; ordinary groups use a plain window. Quantiles of whole
+columns (``column_quantiles``) sort only the values near each quantile.
 
 Quantiles interpolate linearly between the order statistics at position ``q * (n - 1)``,
 the same definition as Spark's ``percentile`` aggregate, which per-trip jobs use for
@@ -13,6 +14,7 @@ groups known to be small.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -107,19 +109,52 @@ def ranked_quantiles(
     return out.select(*groups, F.col("_q").alias("q"), result.alias("value"))
 
 
-def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles of whole columns: ``(column_name, q, value)``.
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = 10_000
+) -> DataFrame:
+    """Exact quantiles of whole columns: ``(column_name, q, value)``, no row for a column
+    without values.
 
-    The columns are stacked into (column_name, value) pairs and ranked as groups, so a
-    column of any size is sorted across the cluster rather than in one task.
+    A mergeable sketch first gives a narrow range around each quantile. Then the values below
+    the range are counted, and only those inside it, about ``4 / accuracy`` of the column, are
+    grouped by value and sorted. A value that fills half the column is therefore one row. Should
+    a range miss its quantile, the whole column is taken instead.
     """
-    pairs = F.explode(
-        F.array(
-            *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns]
-        )
+    x = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    margin = 2.0 / accuracy
+    edges = [min(1.0, max(0.0, q + side)) for q in probs for side in (-margin, margin)]
+    sketch = x.agg(*[F.percentile_approx(c, edges, accuracy).alias(c) for c in columns]).first()
+    ranges = []  # (column, quantile, lowest and highest value of its range)
+    for c in columns:
+        for i, q in enumerate(probs):
+            low, high = sketch[c][2 * i : 2 * i + 2] if sketch[c] else (0.0, 0.0)
+            ranges.append((c, float(q), low if q > margin else -math.inf, high if q < 1 - margin else math.inf))
+    counted = x.agg(
+        *[F.count(c).alias(f"n_{c}") for c in columns],
+        *[F.count_if(F.col(c) < low).alias(f"below_{i}") for i, (c, _, low, _) in enumerate(ranges)],
+        *[F.count_if(F.col(c).between(low, high)).alias(f"inside_{i}") for i, (c, _, low, high) in enumerate(ranges)],
+    ).first()
+    targets, inside = [], []
+    for i, (c, q, low, high) in enumerate(ranges):
+        n, below = counted[f"n_{c}"], counted[f"below_{i}"]
+        if n == 0:
+            continue
+        pos = q * (n - 1)
+        if not below <= math.floor(pos) <= math.ceil(pos) < below + counted[f"inside_{i}"]:
+            low, high, below = -math.inf, math.inf, 0
+        targets.append((i, c, q, pos - below, math.floor(pos) - below, math.ceil(pos) - below))
+        inside.append(F.when(F.col(c).between(low, high), F.struct(F.lit(i).alias("_i"), F.col(c).alias("_v"))))
+    wanted = df.sparkSession.createDataFrame(
+        targets, "_i int, column_name string, q double, _pos double, _lo long, _hi long"
     )
-    long = df.select(pairs.alias("p")).select("p.column_name", "p.v")
-    return ranked_quantiles(long, ["column_name"], "v", probs)
+    if not targets:
+        return wanted.select("column_name", "q", F.lit(None).cast("double").alias("value"))
+    values = x.select(F.explode(F.array_compact(F.array(*inside))).alias("_p")).groupBy("_p._i", "_p._v").agg(F.count("*").alias("_n"))
+    run = running_totals(values, ["_i"], [F.col("_v").asc()], ["_n"]).join(F.broadcast(wanted), "_i")
+    at = [F.min(F.when(F.col("cum__n") > F.col(rank), F.col("_v"))).alias(f"{rank}_v") for rank in ("_lo", "_hi")]
+    found = run.groupBy("column_name", "q", "_pos", "_lo", "_hi").agg(*at)
+    value = interpolate(F.col("_lo_v"), F.col("_hi_v"), F.col("_pos"), F.col("_lo"), F.col("_hi"))
+    return found.select("column_name", "q", value.alias("value"))
 
 
 def hot_keys(df: DataFrame, key: str, limit: int) -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.config import small_side
+from roadlens.config import checkpoint_dir, small_side
 from roadlens.functions.columns import sample_order
-from roadlens.operators.quantiles import number_rows, ranked_quantiles
+from roadlens.operators.quantiles import column_quantiles, number_rows
 from roadlens.schema import KEY, LABEL, TIME
 
 # Tie-break order of samples that share a second (after the time itself).
@@ -67,12 +67,13 @@ def completeness_counts(trips: DataFrame) -> DataFrame:
 def box_summary(values: DataFrame, col: str) -> DataFrame:
     """Box-plot numbers of one column: n, quartiles, IQR, whiskers, outliers, min, max.
 
-    Quartiles come from the distributed exact sort; the fences are three scalars that
-    then drive one more aggregate over the values.
+    The values, one number per row, are checkpointed for the passes of the exact quartiles;
+    the fences are three scalars that then drive one more aggregate.
     """
     spark = values.sparkSession
-    v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    q = ranked_quantiles(v.withColumn("_g", F.lit(0)), ["_g"], "v", [0.25, 0.5, 0.75])
+    checkpoint_dir(spark)
+    v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull()).checkpoint(eager=True)
+    q = column_quantiles(v, ["v"], [0.25, 0.5, 0.75])
     got = {r["q"]: r["value"] for r in q.collect()}
     q1, med, q3 = got.get(0.25), got.get(0.5), got.get(0.75)
     if q1 is None:

@@ -98,6 +98,21 @@ def test_ranked_quantiles_match_numpy(spark):
     assert not any(k == "none" for k, _ in got)
 
 
+@pytest.mark.parametrize("accuracy", [10, 10_000])
+def test_column_quantiles_match_numpy(spark, accuracy):
+    rng = np.random.default_rng(4)
+    spread, half = rng.normal(size=4000), np.where(rng.random(4000) < 0.5, 0.0, rng.normal(size=4000))
+    rows = [(float(a), float(b) if i % 9 else None, None, 3.5 if i == 0 else None) for i, (a, b) in enumerate(zip(spread, half))]
+    df = spark.createDataFrame(rows, "spread double, half double, none double, one double").repartition(6)
+    probs = [0.0, 0.001, 0.25, 0.5, 0.75, 1.0]
+    got = {(r["column_name"], r["q"]): r["value"] for r in quantiles.column_quantiles(df, df.columns, probs, accuracy).collect()}
+    assert len(got) == 3 * len(probs)
+    for i, c in enumerate(df.columns):
+        present = [r[i] for r in rows if r[i] is not None]
+        for q in probs if present else []:
+            assert got[(c, q)] == pytest.approx(float(np.quantile(present, q)), abs=1e-12)
+
+
 def test_number_rows_hot_and_cold_agree(spark):
     rng = random.Random(5)
     rows = [(k, float(rng.randint(0, 50))) for k in (1, 2, 3) for _ in range(rng.randint(5, 300))]
