@@ -13,9 +13,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
@@ -138,6 +140,17 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = (KEY,)) ->
     )
 
 
+def after_rounds(model: PipelineModel, n_rounds: int) -> PipelineModel:
+    """The boosted-tree pipeline as it was after its first ``n_rounds`` rounds: later trees do
+    not change earlier ones, so one fit serves several round counts."""
+    fitted = model.stages[-1]
+    java = fitted._java_obj
+    first = SparkContext._active_spark_context._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        java.uid(), java.trees()[0:n_rounds], java.treeWeights()[0:n_rounds]
+    )
+    return PipelineModel([*model.stages[:-1], GBTClassificationModel(first)])
+
+
 def run_parallel(tasks: Sequence[Callable], parallelism: int = 8) -> list:
     """Run independent fits concurrently; each submits its own Spark jobs."""
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:

@@ -209,18 +209,25 @@ def _grid_scores(train: DataFrame, grid: dict, k: int, seed: int, parallelism: i
     folds = stratified_folds(train.select(KEY, LABEL), k, seed).select(KEY, "fold")
     with_folds = train.join(folds, KEY).checkpoint(eager=True)
     cands = grid_candidates(grid)
+    longest = max(grid["n_rounds"])
+
+    def task(settings: dict, fold: int):
+        """One fit with the most rounds, scored after each round count of the grid."""
 
-    def task(ci: int, fold: int):
         def run():
             fit_part = with_folds.where(F.col("fold") != fold)
             held = with_folds.where(F.col("fold") == fold)
-            model = models.fit(fit_part, TRIP_FEATURES, models.tuned_boosted_trees(**cands[ci]))
-            scored = models.score(model, held, keep=(KEY, LABEL))
-            return ci, metrics.score_auc(scored).first()["auc"]
+            model = models.fit(fit_part, TRIP_FEATURES, models.tuned_boosted_trees(**settings))
+            aucs = []
+            for n in grid["n_rounds"]:
+                scored = models.score(models.after_rounds(model, n), held, keep=(KEY, LABEL))
+                aucs.append((cands.index({**settings, "n_rounds": n}), metrics.score_auc(scored).first()["auc"]))
+            return aucs
 
         return run
 
-    results = models.run_parallel([task(ci, f) for ci in range(len(cands)) for f in range(k)], parallelism)
+    fits = [task(c, f) for c in grid_candidates({**grid, "n_rounds": [longest]}) for f in range(k)]
+    results = [pair for aucs in models.run_parallel(fits, parallelism) for pair in aucs]
     out = []
     for ci, cand in enumerate(cands):
         aucs = [a for c, a in results if c == ci and a is not None]

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens.operators import metrics
 from roadlens.plans import models, trips
+from roadlens.schema import FILTERED_MODEL_FEATURES
 
 
 @pytest.mark.parametrize(
@@ -20,3 +22,34 @@ def test_holdout_models(spark, sf001, job, floor):
     assert all(0.0 <= r["probability"] <= 1.0 for r in rows)
     assert all(r["prediction"] == (1 if r["probability"] > 0.5 else 0) for r in rows)
     assert metrics.score_auc(preds).first()["auc"] >= floor
+
+
+def test_holdout_report_is_consistent(spark, sf001):
+    rows = models.holdout_evaluation_report(spark, sf001).collect()
+    held_out = trips.holdout_split(spark, sf001, 0.25).where("split = 'test'").count()
+    for name in ("decision_tree", "random_forest", "boosted_trees"):
+        part = {s: sorted((r for r in rows if (r["model"], r["section"]) == (name, s)), key=lambda r: r["position"])
+                for s in ("confusion", "report", "roc", "pr", "ranking")}
+        assert all([r["position"] for r in p] == list(range(1, len(p) + 1)) for p in part.values())
+        cells = {r["item"]: r["x"] for r in part["confusion"]}
+        report = {r["item"]: r["x"] for r in part["report"]}
+        assert sum(cells.values()) == held_out
+        assert report["accuracy"] == pytest.approx((cells["00"] + cells["11"]) / held_out)
+        assert report["recall_1"] == pytest.approx(cells["11"] / (cells["10"] + cells["11"]))
+        roc = part["roc"]
+        area = sum((b["x"] - a["x"]) * (a["y"] + b["y"]) / 2 for a, b in zip(roc, roc[1:]))
+        assert report["auc"] == pytest.approx(area)
+        assert (part["pr"][-1]["x"], part["pr"][-1]["y"]) == (0.0, 1.0)
+        weights = [r["x"] for r in part["ranking"]]
+        assert len(weights) == 83 and weights == sorted(weights, reverse=True) and sum(weights) == pytest.approx(1)
+
+
+def test_coefficients_rank_danger(spark, sf001):
+    rows = models.logistic_coefficient_ranking(spark, sf001).orderBy("rank").collect()
+    assert sorted(r["feature"] for r in rows) == sorted(FILTERED_MODEL_FEATURES)
+    assert [r["rank"] for r in rows] == list(range(1, 79))
+    assert [r["coefficient"] for r in rows] == sorted((r["coefficient"] for r in rows), reverse=True)
+    means = {r["feature"]: r["coefficient"] for r in rows}
+    data = models.labelled_filtered_features(spark, sf001).na.fill(0.0)
+    margin = sum((F.col(f) * c for f, c in means.items()), F.lit(0.0))
+    assert metrics.score_auc(data.withColumn("probability", margin)).first()["auc"] >= 0.6
