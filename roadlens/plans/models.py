@@ -122,16 +122,16 @@ def holdout_model(
     return path, data.where(F.col("split") == "test")
 
 
-def boosted_trees_holdout(spark: SparkSession, base: str) -> DataFrame:
-    """Production-style boosted trees (rate 0.05, depth 6, 500 rounds, 0.7 subsampling)
-    scored on the holdout trips."""
-    path, test = holdout_model(spark, base)
+def boosted_trees_holdout(spark: SparkSession, base: str, settings: dict | None = None) -> DataFrame:
+    """Production-style boosted trees (rate 0.05, depth 6, 500 rounds, 0.7 subsampling, unless
+    ``settings`` differ) scored on the holdout trips."""
+    path, test = holdout_model(spark, base, settings=settings)
     return models.score(load_model(path, GBTClassificationModel), test, keep=(KEY, LABEL))
 
 
-def feature_ranking(spark: SparkSession, base: str) -> DataFrame:
-    """The 83 features ranked by importance in the production boosted-tree model."""
-    path, _ = holdout_model(spark, base)
+def feature_ranking(spark: SparkSession, base: str, settings: dict | None = None) -> DataFrame:
+    """The 83 features ranked by importance in the model of :func:`boosted_trees_holdout`."""
+    path, _ = holdout_model(spark, base, settings=settings)
     return spark.createDataFrame(
         models.feature_ranking(load_model(path, GBTClassificationModel)), "feature string, importance double, rank int"
     )
