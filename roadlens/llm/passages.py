@@ -12,8 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens import config
-from roadlens.llm.staging import stage
 from roadlens.llm.words import Words, shingles, word_blocks
 
 ANCHOR_WORDS = 8
