@@ -8,6 +8,7 @@ input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens import config
 from roadlens.llm import classifier, lines, mixing, near, packing, queries
@@ -26,10 +27,19 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
-    groups = stage(near.near_duplicates(docs), "groups")
-    others = groups.where("NOT kept").select("doc_id").distinct()
-    return docs.join(config.small_side(others), "doc_id", "left_anti").select(*docs.columns)
+    """One row of every group of near-duplicates, that with the smallest key; null keys come last.
+
+    Rows are told apart by a number of their own, since keys may repeat or be null.
+    """
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = stage(near.near_duplicates(rows, key="_row").select("_row", "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    # A row that is alone in its group stays anyway.
+    several = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1").select("component_id")
+    members = stage(rows.select("_row", "doc_id").join(groups.join(several, "component_id"), "_row"), "members")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    others = stage(members.select("_row").join(first, "_row", "left_anti"), "others")
+    return rows.join(config.small_side(others), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -19,3 +19,16 @@ def test_stages_keep_columns_and_pack_everything(spark, sf001):
     assert counts[0] > counts[1] == counts[2] > counts[3] > 0
     packed = corpus_pipeline.pack_sequences(spark, docs, sf001)
     assert packed.where("piece = 0").count() == counts[4]
+
+
+def test_one_row_of_each_group_stays_whatever_its_key(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(100))
+    rows = [
+        (5, text("a")), (5, text("a")), (3, text("a") + " more"),  # a repeated row and a near copy with a smaller key
+        (None, text("b")), (None, text("b")),
+        (3, text("c")), (5, text("d")),  # other texts under the same keys
+        (None, ""), (None, None), (8, ""), (8, ""),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[2], rows[3], *rows[5:]], key=str)
