@@ -23,6 +23,8 @@ REGISTERS, BAND = 128, 4
 BASE, RATE = 1.001, 20.0
 #: Estimates this far below the threshold still go to the exact comparison (four standard errors).
 MARGIN = 0.15
+#: Pairs of the sets that hold a shingle are listed up to this many sets.
+LISTED = 50
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -132,9 +134,9 @@ def _estimate(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return joined.mapInArrow(run, "a long, b long, likely double")
 
 
-def _linked(one: pa.BinaryScalar, other: pa.BinaryScalar, percent: int) -> bool:
-    """Whether two sets of sorted shingle hashes share enough of their union."""
-    x, y = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
+def _linked(one: pa.ListScalar, other: pa.ListScalar, percent: int) -> bool:
+    """Whether two sets of shingle hashes share enough of their union."""
+    x, y = one.values.to_numpy(), other.values.to_numpy()
     common = len(np.intersect1d(x, y, assume_unique=True))
     return 100 * common >= percent * (len(x) + len(y) - common)
 
@@ -167,58 +169,68 @@ def _full_sets(docs: DataFrame, sketches: DataFrame, wanted: DataFrame, key: str
                 for i, want in enumerate(asked):
                     own = hashes[first[i] : first[i + 1]]
                     if len(own) and int(mix(own).sum().view(np.int64)) == want:  # another row may share the key
-                        rows.append((want, own.tobytes()))
+                        rows.append((want, own.view(np.int64)))
                 if rows:
                     ids, found = zip(*rows, strict=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.binary())], ["set_id", "shingles"])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["set_id", "shingles"])
 
-    return texts.select("set_id", "_text").mapInArrow(run, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    return texts.select("set_id", "_text").mapInArrow(run, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
 
-def _links_across(cells: DataFrame, roots: DataFrame, sets: DataFrame, full: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Links between sets that share a cell but no component yet.
+def _rarest_shingles(full: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and ``shingle``: the rarest shingles of each set, as far as other sets have them.
 
-    In each cell, the members of its largest component are dealt to blocks, and the others
-    are compared with every block, so pairs within a component cost nothing. A pair is
-    compared in the first band it shares; only its links leave the task.
+    Two sets that share ``percent`` of their union share one of these: each set lacks at most
+    the rest of its own shingles in the other, so that many and one more can't all be missing
+    there. Text that many sets have comes last in this order.
     """
-    placed = cells.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = placed.select("set_id", "band", "cell", F.coalesce("root", "set_id").alias("root"))
-    parts = placed.groupBy("cell", "root").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy("cell").agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = mixed.select("cell", F.col("main.root").alias("main"), F.ceil(F.col("main.n") / block_rows).cast("int").alias("blocks"))
-    members = placed.join(mixed, "cell")
-    own = F.array(F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    members = members.withColumn("block", F.explode(F.when(F.col("root") == F.col("main"), own).otherwise(every)))
-    members = members.join(sets.select("set_id", "registers", "n_shingles"), "set_id").join(full, "set_id")
-    groups = F.pmod(F.xxhash64("cell", "block"), F.lit(64 * config.shuffle_partitions(cells.sparkSession)))
-    members = members.select(groups.alias("group"), "band", "cell", "block", "root", "set_id", "n_shingles", "registers", "shingles")
-    percent = round(100 * threshold)
+    every = full.select("set_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
+    common = every.join(every.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
+    own = Window.partitionBy("set_id")
+    unique = F.col("n_shingles") - F.count("*").over(own)
+    common = common.withColumn("place", unique + F.row_number().over(own.orderBy("n", "shingle")))
+    return common.where(F.col("place") <= F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1).select("set_id", "shingle")
+
+
+def _links_across(cells: DataFrame, roots: DataFrame, sets: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
+    """Links between sets that share a cell with another component.
 
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("cell", "ascending"), ("block", "ascending"), ("root", "ascending"), ("set_id", "ascending")]).combine_chunks()
-        band, cell, block, root, ids, n = (table[c].to_numpy() for c in ("band", "cell", "block", "root", "set_id", "n_shingles"))
-        values, shingle_bytes = _matrix(table["registers"]), table["shingles"]
-        out = []
-        for step in range(1, len(ids)):
-            same = (cell[step:] == cell[:-step]) & (block[step:] == block[:-step])
-            if not same.any():
-                break
-            for at in np.array_split(np.flatnonzero(same & (root[step:] != root[:-step])), 1 + len(ids) // 4096):
-                if not len(at):
-                    continue
-                equal = values[at] == values[at + step]
-                first = equal.reshape(len(at), -1, BAND).all(axis=2).argmax(axis=1) == band[at]
-                at = at[first & (equal.mean(axis=1) >= threshold - MARGIN - 0.05)]
-                if len(at):
-                    likely = likely_similarity(values[at], values[at + step], n[at].astype(float), n[at + step].astype(float))
-                    at = at[likely >= threshold - MARGIN]
-                out += [(ids[i], ids[i + step]) for i in at if _linked(shingle_bytes[i], shingle_bytes[i + step], percent)]
-        a, b = np.array(out, np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
-
-    return members.groupBy("group").applyInArrow(run, "a long, b long").distinct()
+    Sets meet by their rarest shingles. Members of a shingle's largest component meet the
+    others alone: pairs within a component cost nothing. Where few sets hold a shingle, their
+    pairs are listed, estimated and confirmed; where many do, the join itself compares full
+    sets, so only links leave it.
+    """
+    percent = round(100 * threshold)
+    rooted = lambda df: df.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    placed = rooted(cells.select("set_id", "cell"))
+    mixed = placed.groupBy("cell").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    wanted = stage(placed.join(mixed, "cell").select("set_id").distinct(), "wanted")
+    rare = stage(rooted(_rarest_shingles(full.join(config.small_side(wanted), "set_id"), percent)), "rare-shingles")
+
+    marks = ["mark0", "mark1"]
+    parts = rare.groupBy("shingle", "root").agg(F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("set_id", F.lit(name))).alias(name) for name in marks))
+    holders = parts.groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n"), *(F.bit_xor(name).alias(name) for name in marks))
+    # Shingles that the same sets hold bring the same pairs together, so one of them is enough.
+    met = holders.where("parts > 1").groupBy("n", *marks).agg(F.min(F.struct("shingle", "main.root")).alias("one"))
+    met = met.select("one.shingle", F.col("one.root").alias("main"), (F.col("n") > LISTED).alias("many"))
+    members = rare.join(met, "shingle").groupBy("set_id", "root").agg(F.collect_list(F.struct("shingle", "main", "many")).alias("met"))
+    members = stage(members.join(sets.select("set_id", "n_shingles"), "set_id"), "members")
+
+    def meet(rows: DataFrame, many: bool, *more: str) -> DataFrame:
+        """Each pair at the least shingle that both hold, as structs ``a`` and ``b``."""
+        rows = rows.select(F.explode(F.filter("met", lambda x: x["many"] == F.lit(many))).alias("at"), F.col("met.shingle").alias("rare"), "set_id", "root", "n_shingles", *more)
+        side = lambda name: rows.select("at.shingle", "at.main", F.struct("set_id", "root", "rare", "n_shingles", *more).alias(name))
+        fits = (F.col("a.root") != F.col("b.root")) & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
+        once = (F.col("b.root") == F.col("main")) | (F.col("a.set_id") < F.col("b.set_id"))
+        first = F.array_min(F.array_intersect("a.rare", "b.rare")) == F.col("shingle")
+        linked = (100 + percent) * F.size(F.array_intersect("a.shingles", "b.shingles")) >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles")) if more else F.lit(True)
+        pairs = side("a").where("a.root <> main").drop("main").join(side("b"), "shingle").where(fits & once & first & linked)
+        return pairs.select("a.set_id", "b.set_id").toDF("a", "b")
+
+    crowded = members.where(F.exists("met", lambda x: x["many"]))
+    whole = stage(full.join(config.small_side(crowded.select("set_id")), "set_id").join(crowded, "set_id"), "crowded")
+    listed = stage(_estimate(meet(members, False), sets, threshold), "listed")
+    return _confirm(listed, full, threshold).union(meet(whole, True, "shingles"))
 
 
 def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
@@ -235,7 +247,7 @@ def _merge(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 5, threshold: float = 0.75, block_rows: int = 5000
+    docs: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 5, threshold: float = 0.75
 ) -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -243,8 +255,8 @@ def near_duplicates(
     reaches ``threshold``; component_id is the smallest key that links lead to, and kept marks
     the document with that key. Equal sets are one node of the graph, so copies cost one
     sketch. First every set is compared with the likeliest of its cells' leaders, then with the
-    others that are not connected to it, and at last all candidate pairs that still lie in
-    different components are compared. A text without words is linked
+    others that are not connected to it, and at last sets of different components that share
+    one of their rarest shingles are compared. A text without words is linked
     with nothing. Rows that share a key share the fate of that key.
     """
     sketches = stage(sketch_documents(docs, key=key, text=text, size=size), "sketches")
@@ -261,7 +273,7 @@ def near_duplicates(
     likeliest = pairs.withColumn("n", F.row_number().over(best)).where("n = 1")
     roots = connected_components(_confirm(likeliest, full, threshold))
     roots = _merge(roots, _confirm(_apart(pairs, roots), full, threshold))
-    roots = _merge(roots, _links_across(cells, roots, sets, full, threshold, block_rows))
+    roots = _merge(roots, _links_across(cells, roots, sets, full, threshold))
 
     placed = sketches.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("doc").alias("least"))

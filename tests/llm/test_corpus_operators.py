@@ -101,6 +101,22 @@ def test_near_duplicates_equal_all_pairs(docs, texts, nothing):
     assert near.near_duplicates(nothing).count() == 0
 
 
+def test_shared_boilerplate_brings_no_texts_together(spark):
+    common = [f"menu{k}" for k in range(140)]
+    own = lambda i: [f"own{i}x{k}" for k in range(60)]
+    texts = {i: common + own(i) for i in range(300)}
+    texts[300] = common + own(7)[:50] + ["changed"]  # a near copy of text 7
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in near.near_duplicates(df).collect()}
+    assert groups == {i: 7 if i == 300 else i for i in texts}
+    sets = [(i, [hash(tuple(w[k : k + 5])) for k in range(len(w) - 4)]) for i, w in texts.items()]
+    full = spark.createDataFrame(sets, "set_id long, shingles array<long>")
+    holders: dict[int, set[int]] = {}
+    for r in near._rarest_shingles(full, 75).collect():
+        holders.setdefault(r["shingle"], set()).add(r["set_id"])
+    assert set().union(*holders.values()) == {7, 300}
+
+
 def test_likelihood_estimates_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**63, 3000).astype(np.uint64)
