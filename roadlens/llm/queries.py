@@ -6,10 +6,12 @@ per document, page, piece or neighbour.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import classifier, licenses, lines, mixing, near, neighbours, packing, passages, rules, warc
+from roadlens.llm import classifier, licenses, lines, mixing, near, neighbours, packing, passages, periods, phrases, rules, tokenfiles, warc
 from roadlens.llm.staging import shared_path
 
 #: A document is predicted to be of good quality from this score.
@@ -92,3 +94,31 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     docs = _table(spark, base, "documents").select("doc_id", "text")
     scored = classifier.score_quality(docs, quality_model(spark, base, docs)).drop("text")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words belong together, best first."""
+    return phrases.find_collocations(_table(spark, base, "documents").select("lang", "text"))
+
+
+def stored_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Write the token ids of all documents and list where each document stands in the files."""
+    folder = shared_path(spark, "tokens")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenfiles.write_token_files(_table(spark, base, "documents"), folder, vocabulary)
+    found = tokenfiles.read_token_files(spark, folder)
+    return found.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the longest one, and digests of all runs and of
+    the collapsed text."""
+    found = periods.collapse_periodic_runs(docs)
+    longest = F.array_max(F.expr("transform(runs, r -> struct(r.length as length, -r.start as start, -r.period as period))"))
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), lines.alias("lines"), "collapsed")
+    return found.select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
