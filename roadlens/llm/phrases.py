@@ -35,7 +35,7 @@ _BUCKET = 1 << 15  # bits in one value of Spark's bitmap aggregate
 UNKNOWN = "und"
 
 
-def _by_language(batches, size: int = 1 << 23):
+def _by_language(batches, size: int = 1 << 21):
     """Language and words, some texts at a time, from batches of language and text."""
     for batch in batches:
         kinds = batch.column(0).dictionary_encode()

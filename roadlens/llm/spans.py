@@ -52,7 +52,7 @@ def _spans(data: np.ndarray, cuts: np.ndarray, rows: np.ndarray, blanks: np.ndar
     return Spans(rows, first, words, opens)
 
 
-def read_spans(column: pa.Array, blanks: np.ndarray, breaks: np.ndarray | None = None, *, lower: bool = False, size: int = 1 << 23) -> Iterator[Spans]:
+def read_spans(column: pa.Array, blanks: np.ndarray, breaks: np.ndarray | None = None, *, lower: bool = False, size: int = 1 << 21) -> Iterator[Spans]:
     """The words of every text in ``column``, about ``size`` bytes of text at a time.
 
     Words end at ``blanks`` and at ``breaks``, tables of ASCII bytes; a break also ends a piece.

@@ -21,7 +21,9 @@ ids (24 bytes and the end mark), from which readers learn where a shard begins i
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ from roadlens.llm.spans import bytes_in, read_spans
 MAGIC, TOTAL, END = b"TOKENIDS", b"TOKENSUM", b"TOKENEND"
 HEADER = 7
 NO_KEY = -(1 << 63)
+_AT_ONCE = 2_000  # words sent to the tokenizer together
 _BLANKS = bytes_in(" \t\n\x0b\x0c\r")
 _TOTAL_BYTES = len(TOTAL) + 16 + len(END)
 
@@ -103,62 +106,66 @@ def build_file(keys: np.ndarray, lengths: np.ndarray, ids: np.ndarray, bits: int
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of up to ``most`` words.
+    """Encodes texts word by word and remembers the ids of the last ``most`` to twice as many words.
 
     This needs a tokenizer that drops white space, so that words never share a token. Others
     encode whole texts.
     """
 
-    def __init__(self, path: str, end: int, most: int = 500_000):
+    def __init__(self, path: str, most: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.end, self.most = Tokenizer.from_file(path), end, most
-        parts = [i for word in ("one", "(Two)", "3") for i in self._encode([word])[0]]
+        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        parts = b"".join(self._encode(["one", "(Two)", "3"]))
         self.by_word = self._encode(["\n one \t(Two)\r\n 3 "])[0] == parts
-        self._forget()
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _forget(self) -> None:
-        """Only the end of a document is known, as the word at place 0."""
-        self.known: dict[str, int] = {}
-        self.ids, self.offsets = np.array([self.end], np.uint32), np.array([0, 1])
-
-    def _learn(self, words: list[str]) -> np.ndarray:
-        """The places of ``words`` among those known."""
-        if len(self.known) > self.most:
-            self._forget()
-        new = [w for w in words if w not in self.known]
-        if new:
-            ids = self._encode(new)
-            self.known.update(zip(new, range(len(self.offsets) - 1, len(self.offsets) - 1 + len(new)), strict=True))
-            self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum([len(i) for i in ids])])
-            self.ids = np.concatenate([self.ids, *(np.array(i, np.uint32) for i in ids)])
-        return np.fromiter((self.known[w] for w in words), np.int64, len(words))
-
-    def documents(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Rows, number of ids and ids of the texts, some at a time, each with its end."""
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words not met for long are forgotten."""
+        if len(self.recent) > self.most:
+            self.older, self.recent = self.recent, {}
+        recent, older = self.recent, self.older
+        missing = [w for w in words if w not in recent]
+        recent.update((w, older[w]) for w in missing if w in older)
+        new = [w for w in missing if w not in older]
+        for i in range(0, len(new), _AT_ONCE):
+            recent.update(zip(new[i : i + _AT_ONCE], self._encode(new[i : i + _AT_ONCE]), strict=True))
+        return [recent[w] for w in words]
+
+    def documents(self, column: pa.Array, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows, number of ids and ids of the texts, some at a time, each followed by ``end``."""
         if not self.by_word:
             for row, text in enumerate(column):
-                ids = np.array(self._encode([text.as_py() or ""])[0] + [self.end], np.uint32)
+                ids = np.append(np.frombuffer(self._encode([text.as_py() or ""])[0], np.uint32), np.uint32(end))
                 yield np.array([row]), np.array([len(ids)]), ids
             return
         for spans in read_spans(column, _BLANKS):
             coded = spans.words.dictionary_encode()
-            places = self._learn(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-            places = np.insert(places, spans.first[1:], 0)
-            begins, sizes = self.offsets[places], self.offsets[places + 1] - self.offsets[places]
+            # The end of a document counts as one more word.
+            known = [*self._words(coded.dictionary.to_pylist()), array("I", [end]).tobytes()]
+            words = np.insert(coded.indices.to_numpy(), spans.first[1:], len(known) - 1)
+            offsets = np.cumsum([0, *map(len, known)]) // 4
+            begins, sizes = offsets[words], offsets[words + 1] - offsets[words]
             stops = np.cumsum(sizes)
-            ids = self.ids[np.repeat(begins - stops + sizes, sizes) + np.arange(stops[-1])]
+            ids = np.frombuffer(b"".join(known), np.uint32)[np.repeat(begins - stops + sizes, sizes) + np.arange(stops[-1])]
             ends = stops[spans.first[1:] + np.arange(len(spans.rows))]
             yield spans.rows, np.diff(ends, prepend=0), ids
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that they share the known words."""
+    return WordEncoder(path)
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer: str, *, key: str = "doc_id", text: str = "text", end: int = 2, vocabulary: int | None = None,
-    block: int = 1 << 14, file_ids: int = 1 << 23, shards: int | None = None,
+    block: int = 1 << 14, file_ids: int = 1 << 22, shards: int | None = None,
 ) -> None:
     """Write the ids of all documents, each followed by ``end``, below the new ``folder``.
 
@@ -176,7 +183,7 @@ def write_token_files(
     dealt = rows.repartitionByRange(shards or config.shuffle_partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
 
     def run(batches):
-        encoder, shard = WordEncoder(tokenizer, end), TaskContext.get().partitionId()
+        encoder, shard = _encoder(tokenizer), TaskContext.get().partitionId()
         place, before, held, parts = 0, 0, 0, []
 
         def close() -> pa.RecordBatch:
@@ -185,7 +192,7 @@ def write_token_files(
 
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            for at, lengths, ids in encoder.documents(batch.column(1)):
+            for at, lengths, ids in encoder.documents(batch.column(1), end):
                 parts.append((keys[at], lengths, ids))
                 held += len(ids)
                 if held >= file_ids:
