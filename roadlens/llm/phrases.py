@@ -5,15 +5,16 @@ phrase and padded at the end of the piece. Only these windows are counted. A rol
 window's columns sums them for every shorter prefix, which gives the frequency of all phrases
 of all lengths without a pass for each.
 
-A phrase can't be more frequent than the word pairs in it. Windows are therefore cut at the
-first pair that is too rare, which leaves every frequent phrase its exact count and makes most
-windows short and alike. The pairs reach the tasks as a bit filter of fixed size: pairs that
+A phrase can't be more frequent than the shorter phrases in it. Windows are therefore cut where
+a word run would be too rare, which leaves every frequent phrase its exact count and makes most
+windows short and alike. The frequent runs reach the tasks as a bit filter of fixed size: runs that
 share a bit with a frequent one pass as well, at the cost of longer windows, not of wrong counts.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from roadlens.llm.words import mix, word_blocks
 
 WORD_ENDS = bytes_in(" \t")
 PIECE_ENDS = bytes_in(".,;:!?\n\x0b\x0c\r")
-#: Size of the filter for frequent pairs, 16 MB as bits.
+#: Size of the filter for frequent word runs, 16 MB as bits.
 FILTER_BITS = 27
 _BUCKET = 1 << 15  # bits in one value of Spark's bitmap aggregate
 UNKNOWN = "und"
@@ -46,30 +47,36 @@ def _by_language(batches, size: int = 1 << 21):
                     yield lang, spans
 
 
-def _pairs(lang: str, spans: Spans) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words with their codes, and a hash of each word with the next one."""
-    coded = spans.words.dictionary_encode()
-    hashes = np.concatenate([w.hashes for w in word_blocks(coded.dictionary, WORD_ENDS)])
-    of = hashes[coded.indices.to_numpy()]
-    return coded, mix(of[:-1] * np.uint64(0x9E3779B97F4A7C15) + of[1:] + np.uint64(zlib.crc32(lang.encode())))
+def _runs(lang: str, spans: Spans, coded: pa.DictionaryArray, bits: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 2 to ``most`` words: a hash of the run that begins at each word, and whether it lies in
+    one piece and both runs that are a word shorter pass the filter."""
+    hashes = np.concatenate([w.hashes for w in word_blocks(coded.dictionary, WORD_ENDS)])[coded.indices.to_numpy()]
+    runs, possible = hashes + np.uint64(zlib.crc32(lang.encode())), None
+    for size in range(2, most + 1):
+        runs = mix(runs[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[size - 1 :])
+        possible = ~spans.opens[1:] if possible is None else possible[:-1] & possible[1:]
+        yield runs, possible
+        bit = (runs & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+        possible = possible & ((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1)
 
 
-def _frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
-    """Bit filter of the pairs found at least ``min_count`` times in one language."""
+def _add_frequent_runs(texts: DataFrame, size: int, bits: np.ndarray, min_count: int) -> np.ndarray:
+    """The filter with the runs of ``size`` words found at least ``min_count`` times in one language."""
+    known = texts.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches):
         for lang, spans in _by_language(batches):
-            _, pairs = _pairs(lang, spans)
-            counts = pa.array(pairs[~spans.opens[1:]].view(np.int64)).value_counts()
-            yield pa.RecordBatch.from_arrays([counts.field(0), counts.field(1)], ["pair", "n"])
-
-    pairs = docs.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    bit = F.col("pair").bitwiseAND((1 << FILTER_BITS) - 1) + 1
-    buckets = pairs.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+            *_, (runs, possible) = _runs(lang, spans, spans.words.dictionary_encode(), known.value, size)
+            counts = pa.array(runs[possible].view(np.int64)).value_counts()
+            yield pa.RecordBatch.from_arrays([counts.field(0), counts.field(1)], ["run", "n"])
+
+    runs = texts.mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    bit = F.col("run").bitwiseAND((1 << FILTER_BITS) - 1) + 1
+    buckets = runs.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = bits.copy()
     for row in buckets.collect():
         at = (row["bucket"] - 1) * _BUCKET // 8
-        bits[at : at + _BUCKET // 8] = np.frombuffer(row["bits"], np.uint8)
+        bits[at : at + _BUCKET // 8] |= np.frombuffer(row["bits"], np.uint8)
     return bits
 
 
@@ -80,21 +87,20 @@ def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", ma
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    frequent = spark.sparkContext.broadcast(_frequent_pairs(texts, min_count))
+    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for size in range(2, max_words):
+        bits = _add_frequent_runs(texts, size, bits, min_count)
+    frequent = spark.sparkContext.broadcast(bits)
     columns = [f"w{i}" for i in range(max_words)]
 
     def run(batches):
         for lang, spans in _by_language(batches):
-            coded, pairs = _pairs(lang, spans)
-            bit = (pairs & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-            joined = (frequent.value[bit >> 3] >> (bit & 7)) & 1 == 1
-            joined = np.append(joined & ~spans.opens[1:], False)  # word i and the next one
-            word, reach = coded.indices.to_numpy(), joined
-            codes = [word]
-            for ahead in range(1, max_words):
-                follower = np.append(word[ahead:], np.full(min(ahead, len(word)), -1, np.int32))
-                codes.append(np.where(reach, follower, -1).astype(np.int32))
-                reach = reach & np.append(joined[ahead:], np.zeros(min(ahead, len(word)), bool))
+            coded = spans.words.dictionary_encode()
+            codes = [coded.indices.to_numpy()]
+            for ahead, (_, possible) in enumerate(_runs(lang, spans, coded, frequent.value, max_words), 1):
+                follower = np.full(len(codes[0]), -1, np.int32)
+                follower[: len(possible)] = np.where(possible, codes[0][ahead:], -1)
+                codes.append(follower)
             counts = pa.table(codes, columns).group_by(columns, use_threads=False).aggregate([([], "count_all")])
             words = pa.concat_arrays([coded.dictionary, pa.array([""])])
             at = [pc.if_else(pc.less(c, 0), len(words) - 1, c) for c in (counts[name].combine_chunks() for name in columns)]

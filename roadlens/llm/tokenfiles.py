@@ -130,12 +130,19 @@ class WordEncoder:
         if len(self.recent) > self.most:
             self.older, self.recent = self.recent, {}
         recent, older = self.recent, self.older
-        missing = [w for w in words if w not in recent]
-        recent.update((w, older[w]) for w in missing if w in older)
-        new = [w for w in missing if w not in older]
-        for i in range(0, len(new), _AT_ONCE):
-            recent.update(zip(new[i : i + _AT_ONCE], self._encode(new[i : i + _AT_ONCE]), strict=True))
-        return [recent[w] for w in words]
+        found = list(map(recent.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = []
+        for i in missing:
+            found[i] = older.get(words[i])
+            if found[i] is None:
+                new.append(i)
+        for begin in range(0, len(new), _AT_ONCE):
+            part = new[begin : begin + _AT_ONCE]
+            for i, ids in zip(part, self._encode([words[i] for i in part]), strict=True):
+                found[i] = ids
+        recent.update((words[i], found[i]) for i in missing)
+        return found
 
     def documents(self, column: pa.Array, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Rows, number of ids and ids of the texts, some at a time, each followed by ``end``."""
@@ -149,10 +156,8 @@ class WordEncoder:
             # The end of a document counts as one more word.
             known = [*self._words(coded.dictionary.to_pylist()), array("I", [end]).tobytes()]
             words = np.insert(coded.indices.to_numpy(), spans.first[1:], len(known) - 1)
-            offsets = np.cumsum([0, *map(len, known)]) // 4
-            begins, sizes = offsets[words], offsets[words + 1] - offsets[words]
-            stops = np.cumsum(sizes)
-            ids = np.frombuffer(b"".join(known), np.uint32)[np.repeat(begins - stops + sizes, sizes) + np.arange(stops[-1])]
+            stops = np.cumsum(np.fromiter(map(len, known), np.int64, len(known))[words] // 4)
+            ids = np.frombuffer(b"".join(map(known.__getitem__, words.tolist())), np.uint32)
             ends = stops[spans.first[1:] + np.arange(len(spans.rows))]
             yield spans.rows, np.diff(ends, prepend=0), ids
 
