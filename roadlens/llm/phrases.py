@@ -6,7 +6,7 @@ window's columns sums them for every shorter prefix, which gives the frequency o
 of all lengths without a pass for each.
 
 A phrase can't be more frequent than the shorter phrases in it. Windows are therefore cut where
-a word run would be too rare, which leaves every frequent phrase its exact count and makes most
+a run of words would be too rare, which leaves every frequent phrase its exact count and makes most
 windows short and alike. The frequent runs reach the tasks as a bit filter of fixed size: runs that
 share a bit with a frequent one pass as well, at the cost of longer windows, not of wrong counts.
 """
@@ -47,17 +47,19 @@ def _by_language(batches, size: int = 1 << 21):
                     yield lang, spans
 
 
-def _runs(lang: str, spans: Spans, coded: pa.DictionaryArray, bits: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For 2 to ``most`` words: a hash of the run that begins at each word, and whether it lies in
-    one piece and both runs that are a word shorter pass the filter."""
+def _runs(lang: str, spans: Spans, coded: pa.DictionaryArray, bits: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For 1 to ``most`` words: a hash of the run that begins at each word, whether it lies in one
+    piece and both runs that are a word shorter pass the filter, and whether it passes itself."""
     hashes = np.concatenate([w.hashes for w in word_blocks(coded.dictionary, WORD_ENDS)])[coded.indices.to_numpy()]
-    runs, possible = hashes + np.uint64(zlib.crc32(lang.encode())), None
-    for size in range(2, most + 1):
-        runs = mix(runs[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[size - 1 :])
-        possible = ~spans.opens[1:] if possible is None else possible[:-1] & possible[1:]
-        yield runs, possible
+    runs, possible, joined = hashes + np.uint64(zlib.crc32(lang.encode())), np.ones(len(hashes), bool), ~spans.opens[1:]
+    for size in range(1, most + 1):
+        if size > 1:
+            runs = mix(runs[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[size - 1 :])
+            possible = possible[:-1] & possible[1:] & joined[: len(runs)]
         bit = (runs & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-        possible = possible & ((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1)
+        passes = possible & ((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1)
+        yield runs, possible, passes
+        possible = passes
 
 
 def _add_frequent_runs(texts: DataFrame, size: int, bits: np.ndarray, min_count: int) -> np.ndarray:
@@ -66,7 +68,7 @@ def _add_frequent_runs(texts: DataFrame, size: int, bits: np.ndarray, min_count:
 
     def run(batches):
         for lang, spans in _by_language(batches):
-            *_, (runs, possible) = _runs(lang, spans, spans.words.dictionary_encode(), known.value, size)
+            *_, (runs, possible, _) = _runs(lang, spans, spans.words.dictionary_encode(), known.value, size)
             counts = pa.array(runs[possible].view(np.int64)).value_counts()
             yield pa.RecordBatch.from_arrays([counts.field(0), counts.field(1)], ["run", "n"])
 
@@ -88,7 +90,7 @@ def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", ma
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for size in range(2, max_words):
+    for size in range(1, max_words):
         bits = _add_frequent_runs(texts, size, bits, min_count)
     frequent = spark.sparkContext.broadcast(bits)
     columns = [f"w{i}" for i in range(max_words)]
@@ -96,11 +98,10 @@ def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", ma
     def run(batches):
         for lang, spans in _by_language(batches):
             coded = spans.words.dictionary_encode()
-            codes = [coded.indices.to_numpy()]
-            for ahead, (_, possible) in enumerate(_runs(lang, spans, coded, frequent.value, max_words), 1):
-                follower = np.full(len(codes[0]), -1, np.int32)
-                follower[: len(possible)] = np.where(possible, codes[0][ahead:], -1)
-                codes.append(follower)
+            words, codes = coded.indices.to_numpy(), []
+            for size, (_, possible, passes) in enumerate(_runs(lang, spans, coded, frequent.value, max_words), 1):
+                codes.append(np.full(len(words), -1, np.int32))
+                codes[-1][: len(passes)] = np.where(passes if size < max_words else possible, words[size - 1 :], -1)
             counts = pa.table(codes, columns).group_by(columns, use_threads=False).aggregate([([], "count_all")])
             words = pa.concat_arrays([coded.dictionary, pa.array([""])])
             at = [pc.if_else(pc.less(c, 0), len(words) - 1, c) for c in (counts[name].combine_chunks() for name in columns)]
@@ -108,6 +109,7 @@ def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", ma
             yield from pa.table(arrays, ["lang", *columns, "n"]).to_batches(max_chunksize=100_000)
 
     windows = texts.mapInArrow(run, f"lang string, {', '.join(f'{c} string' for c in columns)}, n long")
+    windows = windows.groupBy("lang", *columns).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("open"))
     size = F.lit(max_words) - F.bit_count("open")
     padded = F.greatest(*[(F.col(c) == "") & (size > i) for i, c in enumerate(columns)])
