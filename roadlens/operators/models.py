@@ -13,12 +13,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
@@ -27,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.operators.boosting import BoostedTrees, Settings
 from roadlens.schema import KEY, LABEL
 
 SEED = 1234
@@ -65,42 +63,9 @@ def input_stages(features: Sequence[str]) -> list:
     return [fill_stage, imputer, assembler]
 
 
-def min_instances(min_child_weight: int) -> int:
-    """Boosting's minimum child Hessian weight as a minimum row count: a logistic row
-    carries at most 0.25 Hessian, so a weight of w needs about 4w rows."""
-    return max(1, int(4 * min_child_weight))
-
-
-def boosted_trees(
-    learning_rate: float = 0.1,
-    max_depth: int = 5,
-    n_rounds: int = 20,
-    min_child_weight: int | None = None,
-    subsample: float = 1.0,
-    feature_fraction: float | None = None,
-    seed: int = SEED,
-) -> GBTClassifier:
-    params = dict(
-        lossType="logistic",
-        stepSize=learning_rate,
-        maxDepth=max_depth,
-        maxIter=n_rounds,
-        subsamplingRate=subsample,
-        seed=seed,
-        labelCol=LABEL,
-    )
-    if feature_fraction is not None:
-        params["featureSubsetStrategy"] = str(feature_fraction)
-    if min_child_weight is not None:
-        params["minInstancesPerNode"] = min_instances(min_child_weight)
-    return GBTClassifier(**params)
-
-
-def tuned_boosted_trees(**overrides) -> GBTClassifier:
-    p = {**TUNED_GBT, **overrides}
-    return boosted_trees(
-        p["learning_rate"], p["max_depth"], p["n_rounds"], p["min_child_weight"], 0.7, 0.7
-    )
+def tuned_boosted_trees(**overrides) -> BoostedTrees:
+    """Boosted trees with the production settings, unless ``overrides`` differ."""
+    return BoostedTrees(Settings(**{**TUNED_GBT, **overrides}))
 
 
 def decision_tree() -> DecisionTreeClassifier:
@@ -143,12 +108,7 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = (KEY,)) ->
 def after_rounds(model: PipelineModel, n_rounds: int) -> PipelineModel:
     """The boosted-tree pipeline as it was after its first ``n_rounds`` rounds: later trees do
     not change earlier ones, so one fit serves several round counts."""
-    fitted = model.stages[-1]
-    java = fitted._java_obj
-    first = SparkContext._active_spark_context._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        java.uid(), java.trees()[0:n_rounds], java.treeWeights()[0:n_rounds]
-    )
-    return PipelineModel([*model.stages[:-1], GBTClassificationModel(first)])
+    return PipelineModel([*model.stages[:-1], model.stages[-1].after_rounds(n_rounds)])
 
 
 def run_parallel(tasks: Sequence[Callable], parallelism: int = 8) -> list:
@@ -157,20 +117,21 @@ def run_parallel(tasks: Sequence[Callable], parallelism: int = 8) -> list:
         return list(pool.map(lambda t: t(), tasks))
 
 
-def _ranked(model: PipelineModel, weights) -> list[tuple[str, float, int]]:
-    """``(feature, weight, rank)`` in the assembler's input order; rank 1 is the largest."""
+def _ranked(model: PipelineModel, weights, by_name: bool = False) -> list[tuple[str, float, int]]:
+    """``(feature, weight, rank)`` in the assembler's input order; rank 1 is the largest. Ties go
+    by that order, or by name."""
     assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
     names = [c[len("_im_"):] for c in assembler.getInputCols()]
-    order = sorted(range(len(names)), key=lambda i: (-weights[i], names[i]))
+    order = sorted(range(len(names)), key=lambda i: (-weights[i], names[i] if by_name else i))
     rank = {i: r + 1 for r, i in enumerate(order)}
     return [(names[i], float(weights[i]), rank[i]) for i in range(len(names))]
 
 
 def feature_ranking(model: PipelineModel) -> list[tuple[str, float, int]]:
-    """Features by importance in a tree model, ties by name."""
+    """Features by importance in a tree model, ties in the order of the feature table."""
     return _ranked(model, model.stages[-1].featureImportances.toArray())
 
 
 def coefficient_ranking(model: PipelineModel) -> list[tuple[str, float, int]]:
     """Features by signed coefficient in a logistic regression, ties by name."""
-    return _ranked(model, model.stages[-1].coefficients.toArray())
+    return _ranked(model, model.stages[-1].coefficients.toArray(), by_name=True)

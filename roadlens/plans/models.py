@@ -13,12 +13,14 @@ import statistics
 from functools import reduce
 from itertools import product
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.config import checkpoint_dir, output_root
-from roadlens.operators import metrics, models
+from roadlens.operators import boosting, metrics, models
+from roadlens.operators.boosting import BoostedTreesModel, Settings
 from roadlens.operators.features import trip_features
 from roadlens.operators.labels import resolve_labels
 from roadlens.operators.quantiles import range_numbered
@@ -126,14 +128,14 @@ def boosted_trees_holdout(spark: SparkSession, base: str, settings: dict | None
     """Production-style boosted trees (rate 0.05, depth 6, 500 rounds, 0.7 subsampling, unless
     ``settings`` differ) scored on the holdout trips."""
     path, test = holdout_model(spark, base, settings=settings)
-    return models.score(load_model(path, GBTClassificationModel), test, keep=(KEY, LABEL))
+    return models.score(load_model(path, BoostedTreesModel), test, keep=(KEY, LABEL))
 
 
 def feature_ranking(spark: SparkSession, base: str, settings: dict | None = None) -> DataFrame:
     """The 83 features ranked by importance in the model of :func:`boosted_trees_holdout`."""
     path, _ = holdout_model(spark, base, settings=settings)
     return spark.createDataFrame(
-        models.feature_ranking(load_model(path, GBTClassificationModel)), "feature string, importance double, rank int"
+        models.feature_ranking(load_model(path, BoostedTreesModel)), "feature string, importance double, rank int"
     )
 
 
@@ -176,11 +178,9 @@ def cross_validate_boosted_trees(
     """Five-fold stratified cross-validation of boosted trees: per-fold hard-label AUC,
     accuracy and F1, plus their means and the spread of AUC.
 
-    settings: learning_rate, max_depth, n_rounds and min_child_weight; by default a plain
-    model of 100 rounds, where ``models.TUNED_GBT`` has the production values."""
-    chosen = settings or {"learning_rate": 0.1, "max_depth": 3, "n_rounds": 100}
+    settings: as for ``models.tuned_boosted_trees``, by default its production values."""
     data = labelled_feature_table(spark, base)
-    rows = _with_mean(_cross_validate(data, lambda _: models.tuned_boosted_trees(**chosen), k, seed))
+    rows = _with_mean(_cross_validate(data, lambda _: models.tuned_boosted_trees(**(settings or {})), k, seed))
     return spark.createDataFrame(
         [(r["fold"], r["auc_hard"], r["accuracy"], r["f1"], r["auc_std"]) for r in rows],
         "fold int, auc_hard double, accuracy double, f1 double, auc_std double",
@@ -205,34 +205,24 @@ def grid_candidates(grid: dict = models.GBT_GRID) -> list[dict]:
     return [dict(zip(keys, vals)) for vals in product(*[grid[k] for k in keys])]
 
 
-def _grid_scores(train: DataFrame, grid: dict, k: int, seed: int, parallelism: int) -> list[dict]:
-    folds = stratified_folds(train.select(KEY, LABEL), k, seed).select(KEY, "fold")
-    with_folds = train.join(folds, KEY).checkpoint(eager=True)
-    cands = grid_candidates(grid)
-    longest = max(grid["n_rounds"])
-
-    def task(settings: dict, fold: int):
-        """One fit with the most rounds, scored after each round count of the grid."""
-
-        def run():
-            fit_part = with_folds.where(F.col("fold") != fold)
-            held = with_folds.where(F.col("fold") == fold)
-            model = models.fit(fit_part, TRIP_FEATURES, models.tuned_boosted_trees(**settings))
-            aucs = []
-            for n in grid["n_rounds"]:
-                scored = models.score(models.after_rounds(model, n), held, keep=(KEY, LABEL))
-                aucs.append((cands.index({**settings, "n_rounds": n}), metrics.score_auc(scored).first()["auc"]))
-            return aucs
+def _grid_scores(train: DataFrame, grid: dict, k: int, seed: int) -> list[dict]:
+    """Every candidate with the mean and spread of its AUC over the folds; the first best is marked.
 
-        return run
-
-    fits = [task(c, f) for c in grid_candidates({**grid, "n_rounds": [longest]}) for f in range(k)]
-    results = [pair for aucs in models.run_parallel(fits, parallelism) for pair in aucs]
+    Trees don't depend on later rounds, so one fit with the most rounds serves all round counts.
+    Missing values are filled from the whole of ``train``.
+    """
+    folds = stratified_folds(train.select(KEY, LABEL), k, seed).select(KEY, "fold")
+    filled = Pipeline(stages=models.input_stages(TRIP_FEATURES)).fit(train)
+    table = boosting.cut_into_bins(filled.transform(train.join(folds, KEY)), "fold")
+    cands, rounds = grid_candidates(grid), sorted(grid["n_rounds"])
+    jobs = [(Settings(**c), fold) for c in grid_candidates({**grid, "n_rounds": rounds[-1:]}) for fold in range(k)]
+    found = boosting.held_out_scores(table, jobs, rounds)
     out = []
-    for ci, cand in enumerate(cands):
-        aucs = [a for c, a in results if c == ci and a is not None]
-        out.append({**cand, "mean_auc": statistics.fmean(aucs) if aucs else None,
-                    "std_auc": statistics.pstdev(aucs) if aucs else None})
+    for cand in cands:
+        longest = Settings(**{**cand, "n_rounds": rounds[-1]})
+        aucs = [found[j, cand["n_rounds"]] for j, (settings, _) in enumerate(jobs) if settings == longest]
+        aucs = [a for a in aucs if a is not None]
+        out.append({**cand, "mean_auc": statistics.fmean(aucs) if aucs else None, "std_auc": statistics.pstdev(aucs) if aucs else None})
     best = max(range(len(out)), key=lambda i: (out[i]["mean_auc"] is not None, out[i]["mean_auc"] or 0.0, -i))
     for i, r in enumerate(out):
         r["is_best"] = i == best
@@ -240,12 +230,12 @@ def _grid_scores(train: DataFrame, grid: dict, k: int, seed: int, parallelism: i
 
 
 def grid_search_boosted_trees(
-    spark: SparkSession, base: str, grid: dict = models.GBT_GRID, k: int = 3, seed: int = 1234, parallelism: int = 8
+    spark: SparkSession, base: str, grid: dict = models.GBT_GRID, k: int = 3, seed: int = 1234
 ) -> DataFrame:
     """Every boosted-tree candidate of the tuning grid scored by mean cross-validated score
     AUC on the training part of the holdout split; the best is marked."""
     data = _with_split(labelled_feature_table(spark, base), 0.2, seed)
-    rows = _grid_scores(data.where(F.col("split") == "train"), grid, k, seed, parallelism)
+    rows = _grid_scores(data.where(F.col("split") == "train"), grid, k, seed)
     return spark.createDataFrame(
         [(float(r["learning_rate"]), r["max_depth"], r["n_rounds"], r["min_child_weight"], r["mean_auc"], r["std_auc"], r["is_best"]) for r in rows],
         "learning_rate double, max_depth int, n_rounds int, min_child_weight int, mean_auc double, std_auc double, is_best boolean",
@@ -254,21 +244,21 @@ def grid_search_boosted_trees(
 
 def tune_train_save_model(
     spark: SparkSession, base: str, grid: dict = models.GBT_GRID, k: int = 3, seed: int = 1234,
-    out_root: str | None = None, parallelism: int = 8,
+    out_root: str | None = None,
 ) -> DataFrame:
     """Grid-search boosted trees, refit the best on the training part, evaluate it on
     the holdout, save it, reload it and check that it predicts every holdout trip alike."""
     data = _with_split(labelled_feature_table(spark, base), 0.2, seed)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
-    rows = _grid_scores(train, grid, k, seed, parallelism)
+    rows = _grid_scores(train, grid, k, seed)
     best = next(r for r in rows if r["is_best"])
     params = {p: best[p] for p in ("learning_rate", "max_depth", "n_rounds", "min_child_weight")}
     model = models.fit(train, TRIP_FEATURES, models.tuned_boosted_trees(**params))
     scored = models.score(model, test, keep=(KEY, LABEL)).cache()
     m = _fold_metrics(scored)
     path = save_model(model, output_root(spark, out_root), f"models/{PRODUCTION_MODEL}")
-    reloaded = load_model(path, GBTClassificationModel)
+    reloaded = load_model(path, BoostedTreesModel)
     again = models.score(reloaded, test, keep=(KEY,))
     parity = metrics.prediction_parity(scored.select(KEY, "prediction", "probability"), again).first()["identical"]
     return spark.createDataFrame(
@@ -279,6 +269,31 @@ def tune_train_save_model(
     )
 
 
+def train_boosted_trees_early_stopping(
+    spark: SparkSession, base: str, patience: int = 20, max_rounds: int = 1000, seed: int = 1234, out_root: str | None = None
+) -> DataFrame:
+    """How many rounds the danger classifier needs: loss, accuracy and score AUC after every
+    round on the trips it learns from and on a fifth of them set aside.
+
+    Training stops ``patience`` rounds after the lowest validation loss. That round is marked, its
+    model is saved as ``danger_model_stopped``, and ``test_auc`` is its score AUC on the test trips.
+    """
+    data = _with_split(labelled_feature_table(spark, base), 0.2, seed)
+    rest, test = (data.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    valid = holdout_split(rest.select(KEY, LABEL), 0.2, seed + 1).select(KEY, (F.col("split") == "test").cast("int").alias("fold"))
+    inner = rest.join(valid, KEY)
+    filled = Pipeline(stages=models.input_stages(TRIP_FEATURES)).fit(inner.where("fold = 0"))
+    table = boosting.cut_into_bins(filled.transform(inner), "fold")
+    history, trees = boosting.fit_until_no_better(table, Settings(**{**models.TUNED_GBT, "n_rounds": max_rounds, "seed": seed}), patience)
+    model = PipelineModel([*filled.stages, BoostedTreesModel.of(trees, table.edges)])
+    save_model(model, output_root(spark, out_root), f"models/{PRODUCTION_MODEL}_stopped")
+    reached = metrics.score_auc(models.score(model, test, keep=(KEY, LABEL))).first()
+    return spark.createDataFrame(
+        [(*row, row[0] == len(trees), reached["auc"] if reached else None) for row in history],
+        "round int, loss double, val_loss double, acc double, val_acc double, auc double, val_auc double, is_best boolean, test_auc double",
+    )
+
+
 def score_trips_batch(
     spark: SparkSession, base: str, model_path: str | None = None, out_root: str | None = None, evaluate: bool = False
 ) -> DataFrame:
@@ -294,7 +309,7 @@ def score_trips_batch(
     model_path = model_path or latest_snapshot(spark, root, f"models/{PRODUCTION_MODEL}")
     if model_path is None:
         raise FileNotFoundError(f"no danger classifier below {root}/models: run tune_train_save_model first or name a model")
-    model = load_model(model_path, GBTClassificationModel)
+    model = load_model(model_path, BoostedTreesModel)
     preds = models.score(model, trip_features(tables.telemetry(spark, base)), keep=(KEY,))
     path = write_predictions_csv(preds, root, "trip_predictions_batch")
     written = spark.read.schema("bookingID bigint, prediction int, probability double").option("header", True).csv(path)

@@ -7,10 +7,10 @@ import statistics
 import uuid
 
 import pytest
-from pyspark.ml.classification import GBTClassificationModel
 
 from roadlens.config import checkpoint_dir
 from roadlens.operators import models as estimators
+from roadlens.operators.boosting import BoostedTreesModel
 from roadlens.operators.labels import resolve_labels
 from roadlens.plans import models
 from roadlens.schema import TRIP_FEATURES
@@ -58,7 +58,7 @@ def test_model_of_another_kind_is_refused(spark, sf0001):
     root = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
     tree = estimators.fit(models.labelled_feature_table(spark, sf0001), TRIP_FEATURES, estimators.decision_tree())
     path = sinks.save_model(tree, root, "tree")
-    with pytest.raises(TypeError, match=GBTClassificationModel.__name__):
+    with pytest.raises(TypeError, match=BoostedTreesModel.__name__):
         models.score_trips_batch(spark, sf0001, path, root)
 
 
