@@ -6,7 +6,7 @@ A document fails when a measure lies far outside what is usual for its own group
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens import config
@@ -16,6 +16,7 @@ WINDOW = 8
 #: Ratios that the adaptive rules judge, each with the distance above its group's upper
 #: quartile that is always allowed, however alike the group's documents are.
 RATIOS = {"symbol_ratio": 0.04, "line_ratio": 0.5, "word_length": 1.5}
+_ZERO = -(1 << 20)
 
 
 def _let(value: Column, body) -> Column:
@@ -75,45 +76,68 @@ def _ratio(name: str) -> Column:
     return F.coalesce(F.try_divide(above, below), F.lit(0.0))
 
 
+def _bin(value: Column) -> Column:
+    """``value`` on a scale of 1 % steps; 0 has a bin of its own below all others."""
+    return F.when(value > 0, F.round(F.log(value) * 100).cast("int")).otherwise(_ZERO)
+
+
+def _quartiles(sketches: DataFrame, *by: str) -> DataFrame:
+    """Rows and quartiles of each ratio in the merged sketches of each group."""
+    bins = sketches.groupBy(*by, "ratio", "bin").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy(*by, "ratio")
+    bins = bins.withColumns({"_upto": F.sum("n").over(group.orderBy("bin")), "_all": F.sum("n").over(group)})
+    value = F.when(F.col("bin") == _ZERO, 0.0).otherwise(F.exp(F.col("bin") / 100))
+    at = lambda q: F.min(F.when(F.col("_upto") >= q * F.col("_all"), value))
+    return bins.groupBy(*by, "ratio").agg(F.max("_all").alias("rows"), at(0.25).alias("q25"), at(0.75).alias("q75"))
+
+
+def _limits(sketches: DataFrame, spread: float, weight: int) -> DataFrame:
+    """The largest usual value of each ratio for each language and source."""
+    own, langs, whole = (_quartiles(sketches, *by) for by in (("lang", "source"), ("lang",), ()))
+    langs = langs.select(F.col("lang").alias("_of"), F.col("ratio").alias("_r"), *(F.col(c).alias(f"_lang_{c}") for c in ("rows", "q25", "q75")))
+    whole = whole.select(F.col("ratio").alias("_every"), F.col("q25").alias("_all_q25"), F.col("q75").alias("_all_q75"))
+    levels = own.join(langs, F.col("lang").eqNullSafe(F.col("_of")) & (F.col("ratio") == F.col("_r")))
+    levels = levels.join(F.broadcast(whole), F.col("ratio") == F.col("_every"))  # one row per ratio
+
+    def blend(q: str) -> Column:
+        share = lambda rows: F.col(rows) / (F.col(rows) + weight)
+        lang = share("_lang_rows") * F.col(f"_lang_{q}") + (1 - share("_lang_rows")) * F.col(f"_all_{q}")
+        return share("rows") * F.col(q) + (1 - share("rows")) * lang
+
+    upper = blend("q75") + spread * (blend("q75") - blend("q25"))
+    limits = [F.max(F.when(F.col("ratio") == name, upper + room)).alias(name) for name, room in RATIOS.items()]
+    return levels.groupBy(F.col("lang").alias("_l"), F.col("source").alias("_s")).agg(*limits)
+
+
 def judge_quality(
     docs: DataFrame, *, text: str = "text", key: str = "doc_id", lang: str = "lang", source: str = "source",
-    min_words: int = 20, max_repeated: int = 30, spread: float = 3.0, min_group: int = 200, accuracy: int = 200,
+    min_words: int = 20, max_repeated: int = 30, spread: float = 3.0, weight: int = 50,
 ) -> DataFrame:
     """The measures of each row with ``base_failed`` and ``kept``.
 
     base_failed: fewer than ``min_words`` words, or over ``max_repeated`` percent of them in
     repeated windows. The other rows fill one quantile sketch per language and source for
-    each ratio. A row is kept unless a ratio exceeds the upper quartile by more than
-    ``spread`` interquartile ranges plus a small allowance. Groups under ``min_group`` rows
-    are judged by the merged sketches of their language, and small languages by those of all
-    rows. Null languages and sources are groups of their own.
+    each ratio: counts of values in steps of 1 %, which merge exactly, so every run gives the same
+    verdicts. A row is kept unless a ratio exceeds the upper quartile by more than ``spread``
+    interquartile ranges plus a small allowance.
+
+    The quartiles of a group of n rows count n / (n + ``weight``), and those of its language the
+    rest; a language is blended with all rows in the same way. Null languages and sources are
+    groups of their own.
     """
     measured = measure_texts(docs.select(F.col(key).alias("doc_id"), F.col(lang).alias("lang"), F.col(source).alias("source"), F.col(text).alias("text")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     measured = stage(measured.withColumn("base_failed", failed), "text-measures")
 
-    sketches = [F.kll_sketch_agg_double(_ratio(name), accuracy).alias(name) for name in RATIOS]
-    own = measured.where("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches)
-    own = stage(own, "quality-sketches")
-
-    def merged(*by: str) -> DataFrame:
-        return own.groupBy(*by).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(name, accuracy).alias(name) for name in RATIOS))
-
-    def limits(df: DataFrame, level: str) -> DataFrame:
-        quartiles = lambda name: [F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75)]
-        upper = [(q75 + spread * (q75 - q25) + room).alias(name) for name, room in RATIOS.items() for q25, q75 in [quartiles(name)]]
-        return df.withColumn(level, F.when(F.col("n") >= min_group, F.struct(*upper)))
-
-    groups = limits(own, "_own").select("lang", "source", "_own")
-    langs = limits(merged("lang"), "_lang").select(F.col("lang").alias("_of"), "_lang")
-    whole = limits(merged().withColumn("n", F.lit(min_group)), "_all").select("_all")
-    levels = groups.join(langs, F.col("lang").eqNullSafe(F.col("_of")), "left").crossJoin(F.broadcast(whole))
-    levels = levels.select(F.col("lang").alias("_l"), F.col("source").alias("_s"), F.coalesce("_own", "_lang", "_all").alias("_limits"))
+    ratios = F.explode(F.array(*[F.struct(F.lit(name).alias("ratio"), _bin(_ratio(name)).alias("bin")) for name in RATIOS])).alias("r")
+    sketches = measured.where("NOT base_failed").select("lang", "source", ratios).groupBy("lang", "source", "r.ratio", "r.bin")
+    sketches = stage(sketches.agg(F.count("*").alias("n")), "quality-sketches")
+    limits = stage(_limits(sketches, spread, weight), "quality-limits")
     same = F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s"))
-    judged = measured.join(config.small_side(levels), same, "left")
+    judged = measured.join(config.small_side(limits), same, "left")
     usual = F.lit(True)
     for name in RATIOS:
-        usual = usual & (_ratio(name) <= F.col(f"_limits.{name}"))
+        usual = usual & (_ratio(name) <= F.col(name))
     kept = ~F.col("base_failed") & F.coalesce(usual, F.lit(True))
     columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     return judged.select(*columns, kept.alias("kept"), "lang", "source", "n_lines")
