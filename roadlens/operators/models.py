@@ -39,7 +39,8 @@ GBT_GRID = {
 }
 
 
-def _fill_value(feature: str) -> float | None:
+def fill_value(feature: str) -> float | None:
+    """What an undefined moment statistic counts as; None for other features."""
     stat = feature.split("_", 1)[0]
     if stat in ("skew", "var", "std"):
         return 0.0
@@ -52,7 +53,7 @@ def input_stages(features: Sequence[str]) -> list:
     """Fill, impute and assemble ``features`` into a ``features`` vector."""
     exprs = []
     for f in features:
-        fill = _fill_value(f)
+        fill = fill_value(f)
         e = f"CAST(`{f}` AS DOUBLE)" if fill is None else f"COALESCE(CAST(`{f}` AS DOUBLE), {fill!r}D)"
         exprs.append(f"{e} AS `_in_{f}`")
     fill_stage = SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.config import checkpoint_dir, output_root
-from roadlens.operators import boosting, metrics, models
+from roadlens.operators import boosting, logistic, metrics, models
 from roadlens.operators.boosting import BoostedTreesModel, Settings
 from roadlens.operators.features import trip_features
 from roadlens.operators.labels import resolve_labels
@@ -441,3 +441,25 @@ def logistic_coefficient_ranking(
     train = data.where(F.col("split") == "train")
     model = models.fit(train, FILTERED_MODEL_FEATURES, models.logistic(train.count()))
     return spark.createDataFrame(models.coefficient_ranking(model), "feature string, coefficient double, rank int")
+
+
+def tune_logistic_penalty(
+    spark: SparkSession, base: str, penalties: tuple[float, ...] = (0.01, 0.1, 1.0, 10.0, 100.0), k: int = 5
+) -> DataFrame:
+    """``(c, fold, log_loss, auc, is_best)`` of the logistic regression on the low-pass filtered
+    features, c being the inverse penalty; the row without a fold has the means. The c with the
+    highest mean AUC is best, the smaller of equal ones."""
+    data = labelled_filtered_features(spark, base)
+    inputs = [F.col(f).cast("double") if models.fill_value(f) is None else F.coalesce(f, F.lit(models.fill_value(f))) for f in FILTERED_MODEL_FEATURES]
+    folds = range_numbered(data.select(KEY, LABEL), [LABEL], [F.col(KEY)], "_n").select(KEY, F.pmod("_n", F.lit(k)).cast("int").alias("fold"))
+    rows = data.join(folds, KEY).select(F.array(*inputs).alias("x"), F.col(LABEL).cast("int").alias(LABEL), "fold").checkpoint(eager=True)
+    classes = {f: {r[LABEL] for r in rows.where(F.col("fold") != f).select(LABEL).distinct().collect()} for f in range(k)}
+    scored = logistic.score_folds(rows, *logistic.fit_folds(rows, len(inputs), penalties, k)).checkpoint(eager=True)
+    losses = {(r["penalty"], r["fold"]): r["loss"] for r in scored.groupBy("penalty", "fold").agg(F.avg("loss").alias("loss")).collect()}
+    areas = {(r["penalty"], r["fold"]): r["auc"] for r in metrics.score_auc(scored, ["penalty", "fold"]).collect()}
+    mean = lambda values: statistics.fmean(v) if (v := [x for x in values if x is not None]) else None
+    found = {i: [(losses.get((i, f)), areas.get((i, f))) if len(classes[f]) == 2 else (None, None) for f in range(k)] for i in range(len(penalties))}
+    means = {i: (mean(x[0] for x in pairs), mean(x[1] for x in pairs)) for i, pairs in found.items()}
+    best = min(means, key=lambda i: (means[i][1] is None, -round(means[i][1] or 0.0, 9), penalties[i]))
+    out = [(float(penalties[i]), f, *pair, i == best) for i, pairs in found.items() for f, pair in [*enumerate(pairs), (None, means[i])]]
+    return spark.createDataFrame(out, "c double, fold int, log_loss double, auc double, is_best boolean")
