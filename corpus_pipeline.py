@@ -15,10 +15,19 @@ from roadlens.llm import classifier, lines, mixing, near, packing, queries
 from roadlens.llm.staging import stage
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = classifier.score_quality(docs, queries.quality_model(spark, base, docs), column="_quality")
-    return scored.where(scored["_quality"] >= queries.GOOD_SCORE).drop("_quality")
+    quality = _unused("quality", docs)
+    scored = classifier.score_quality(docs, queries.quality_model(spark, base, docs), column=quality)
+    return scored.where(F.col(quality) >= queries.GOOD_SCORE).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -31,15 +40,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
 
     Rows are told apart by a number of their own, since keys may repeat or be null.
     """
-    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = stage(near.near_duplicates(rows, key="_row").select("_row", "component_id"), "groups")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    row = _unused("row", docs)
+    rows = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = stage(near.near_duplicates(rows, key=row).select(row, F.col("component_id").alias("_group")), "groups")
     # A row that is alone in its group stays anyway.
-    several = groups.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1").select("component_id")
-    members = stage(rows.select("_row", "doc_id").join(groups.join(several, "component_id"), "_row"), "members")
-    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
-    others = stage(members.select("_row").join(first, "_row", "left_anti"), "others")
-    return rows.join(config.small_side(others), "_row", "left_anti").select(*docs.columns)
+    several = groups.groupBy("_group").agg(F.count("*").alias("_n")).where("_n > 1").select("_group")
+    keys = rows.select(F.col(row), F.col("doc_id").alias("_key"))
+    members = stage(keys.join(groups.join(several, "_group"), row), "members")
+    order = F.struct(F.col("_key").isNull(), "_key", F.col(row).alias("_row"))
+    first = members.groupBy("_group").agg(F.min(order).alias("_first")).select(F.col("_first._row").alias(row))
+    others = stage(members.select(row).join(first, row, "left_anti"), "others")
+    return rows.join(config.small_side(others), row, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
