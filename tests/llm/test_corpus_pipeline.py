@@ -32,3 +32,13 @@ def test_one_row_of_each_group_stays_whatever_its_key(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([rows[2], rows[3], *rows[5:]], key=str)
+
+
+def test_columns_of_any_name_pass_through(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    docs = docs.selectExpr("*", "doc_id * 2 AS row", "doc_id * 3 AS quality", "doc_id * 5 AS _row", "doc_id * 7 AS _quality")
+    for function in (corpus_pipeline.keep_good_documents, corpus_pipeline.keep_one_of_each_group):
+        kept = function(spark, docs, sf001)
+        assert kept.columns == docs.columns
+        rows = kept.select("doc_id", "row", "quality", "_row", "_quality").collect()
+        assert rows and all(tuple(r)[1:] == tuple(r["doc_id"] * k for k in (2, 3, 5, 7)) for r in rows)
