@@ -30,13 +30,9 @@ def latest_per_trip(preds: DataFrame, extra_groups: Sequence[str] = ()) -> DataF
     )
 
 
-def scored_pairs(
-    preds: DataFrame, resolved: DataFrame, tag_col: str | None = "model_tag", require_probability: bool = True
-) -> DataFrame:
+def scored_pairs(preds: DataFrame, resolved: DataFrame, tag_col: str | None = "model_tag") -> DataFrame:
     """Predictions (NULL ones dropped, one per trip) inner-joined with non-NULL labels."""
-    cond = F.col("prediction").isNotNull()
-    if require_probability:
-        cond = cond & F.col("probability").isNotNull()
+    cond = F.col("prediction").isNotNull() & F.col("probability").isNotNull()
     groups = [tag_col] if tag_col else []
     latest = latest_per_trip(preds.where(cond), groups)
     labels = resolved.where(F.col(LABEL).isNotNull()).select(KEY, LABEL)

@@ -12,15 +12,18 @@ from roadlens.sources import tables
 DEFAULT_TAG = "gbt-2026.03a"
 
 
-def _pairs(spark: SparkSession, base: str, model_tag: str, require_probability: bool = True) -> DataFrame:
+def _pairs(spark: SparkSession, base: str, model_tag: str) -> DataFrame:
     preds = tables.trip_predictions(spark, base).where(F.col("model_tag") == model_tag)
     labels = resolve_labels(tables.trip_labels(spark, base))
-    return metrics.scored_pairs(preds, labels, tag_col=None, require_probability=require_probability)
+    return metrics.scored_pairs(preds, labels, tag_col=None)
 
 
 def evaluate_scoring_run(spark: SparkSession, base: str, model_tag: str = DEFAULT_TAG) -> DataFrame:
-    """Hard-label AUC, accuracy and F1 of one scoring run against resolved labels."""
-    rates = metrics.with_rates(metrics.confusion_counts(_pairs(spark, base, model_tag, False)))
+    """Hard-label AUC, accuracy and F1 of one scoring run against resolved labels. A trip whose
+    newest row has no prediction doesn't count, whatever its older rows say."""
+    newest = metrics.latest_per_trip(tables.trip_predictions(spark, base).where(F.col("model_tag") == model_tag))
+    labels = resolve_labels(tables.trip_labels(spark, base)).where(F.col("label").isNotNull()).select("bookingID", "label")
+    rates = metrics.with_rates(metrics.confusion_counts(newest.where(F.col("prediction").isNotNull()).join(labels, "bookingID")))
     return rates.select(F.lit(model_tag).alias("model_tag"), "n", "auc_hard", "accuracy", "f1")
 
 
@@ -139,15 +142,16 @@ _RESOLVED = (
 )
 
 
-def _pairs_sql(tag: str, require_probability: bool = True) -> str:
-    cond = "prediction IS NOT NULL" + (" AND probability IS NOT NULL" if require_probability else "")
+def _pairs_sql(tag: str, newest_first: bool = False) -> str:
+    """newest_first: choose each trip's newest row before rows without a prediction are dropped."""
+    cond = "TRUE" if newest_first else "prediction IS NOT NULL AND probability IS NOT NULL"
     return f"""
 p AS (SELECT bookingID, prediction, probability, row_number() OVER (PARTITION BY bookingID
         ORDER BY scored_at DESC, probability DESC NULLS LAST) AS k
       FROM (SELECT DISTINCT * FROM trip_predictions WHERE model_tag = '{tag}' AND {cond}) d),
 r AS ({_RESOLVED}),
 pairs AS (SELECT p.bookingID, r.label, p.prediction, p.probability FROM p JOIN r ON p.bookingID = r.bookingID
-          WHERE p.k = 1 AND r.label IS NOT NULL),
+          WHERE p.k = 1 AND p.prediction IS NOT NULL AND r.label IS NOT NULL),
 cm AS (SELECT count_if(label = 1 AND prediction = 1) AS tp, count_if(label = 0 AND prediction = 1) AS fp,
               count_if(label = 1 AND prediction = 0) AS fn, count_if(label = 0 AND prediction = 0) AS tn FROM pairs),
 auc AS (SELECT sum(CASE WHEN a.probability > b.probability THEN 1.0 WHEN a.probability = b.probability THEN 0.5 ELSE 0 END)
@@ -164,7 +168,7 @@ CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1
 CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS auc_hard"""
 
 EVALUATE_SCORING_RUN_SQL = f"""
-WITH {_pairs_sql(DEFAULT_TAG, False)}, m AS (SELECT {_RATES} FROM cm)
+WITH {_pairs_sql(DEFAULT_TAG, newest_first=True)}, m AS (SELECT {_RATES} FROM cm)
 SELECT '{DEFAULT_TAG}' AS model_tag, n, auc_hard, accuracy, f1 FROM m"""
 
 CONFUSION_MATRIX_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -116,3 +118,14 @@ def test_image_model_history_and_predictions(spark, sf0001):
     auc = metrics.score_auc(predictions).first()["auc"]
     assert auc == (None if pd.isna(best["test_auc"].item()) else pytest.approx(best["test_auc"].item()))
     assert all(r["prediction"] == (r["probability"] > 0.5) for r in predictions.collect())
+
+
+def test_newest_row_without_prediction_leaves_a_trip_out(spark, tmp_path):
+    at = lambda hour: dt.datetime(2026, 3, 1, hour)
+    rows = [(1, 1, 0.9, at(1)), (1, None, None, at(2)), (2, 1, 0.8, at(1)), (3, 0, 0.1, at(1)), (3, 1, 0.7, at(0))]
+    preds = [(key, evaluation.DEFAULT_TAG, p, q, t) for key, p, q, t in rows]
+    schema = "bookingID bigint, model_tag string, prediction int, probability double, scored_at timestamp_ntz"
+    spark.createDataFrame(preds, schema).write.parquet(f"{tmp_path}/trip_predictions.parquet")
+    spark.createDataFrame([(1, 1), (2, 1), (3, 0)], "bookingID bigint, label int").write.parquet(f"{tmp_path}/trip_labels.parquet")
+    row = evaluation.evaluate_scoring_run(spark, str(tmp_path)).first()
+    assert (row["n"], row["accuracy"], row["auc_hard"]) == (2, 1.0, 1.0)
