@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 
 from roadlens.operators import boosting
 from roadlens.operators.boosting import BoostedTrees, BoostedTreesModel, Settings
+from roadlens.operators.models import feature_ranking
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +105,11 @@ def test_held_out_scores_of_spread_tables(data, monkeypatch):
     near = boosting.held_out_scores(table, jobs, [2, 4])
     monkeypatch.setattr(boosting, "IN_TASK_BYTES", 0)
     assert len(near) == 6 and boosting.held_out_scores(table, jobs, [2, 4]) == pytest.approx(near)
+
+
+def test_equal_importances_keep_the_order_of_features(spark):
+    inputs = VectorAssembler(inputCols=["_im_speed", "_im_gyro", "_im_acc"], outputCol="features")
+    trees = [boosting.Tree.empty(1)]
+    trees[0].feature[0], trees[0].gain[0] = 2, 3.0
+    model = PipelineModel([inputs, BoostedTreesModel.of(trees, np.zeros((3, 2)))])
+    assert feature_ranking(model) == [("speed", 0.0, 2), ("gyro", 0.0, 3), ("acc", 1.0, 1)]
