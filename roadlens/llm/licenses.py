@@ -2,7 +2,7 @@
 
 A template is compiled into an automaton over words. It accepts a passage whose mandatory
 words all stand there in order; optional regions may be missing and replaceable ones may
-hold other words.
+hold other words. The templates themselves are in :mod:`roadlens.llm.wordings`.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadlens.llm.staging import append_columns
+from roadlens.llm.wordings import TEMPLATES
 from roadlens.llm.words import NOT_ALPHANUMERIC, word_blocks
 
 #: Short notices, by label. ``<<optional>>`` opens a region that may be missing, ``<<end>>``
@@ -26,29 +27,6 @@ NOTICES = {
     "cc-by-nc": ["cc by nc"],
 }
 
-#: Longer wordings, with the same markup.
-TEMPLATES = {
-    "gpl-3": [
-        "licensed under the <<any 1>> general public license <<optional>>version<<end>> 3",
-        "free software <<optional>>you can<<end>> redistribute it and or modify it under the terms of the gnu general "
-        "public license as published by the free software foundation either version 3",
-    ],
-    "mit": [
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-        "documentation files <<optional>>the software<<end>> to deal in the software without restriction",
-    ],
-    "isc": [
-        "permission to use copy modify and <<optional>>or<<end>> distribute this software for any purpose with or without fee is "
-        "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
-    ],
-    "bsd": [
-        "redistribution and use in source and binary forms with or without modification are permitted provided that the "
-        "following conditions are met",
-    ],
-    "apache-2": ["licensed under the apache license <<optional>>version<<end>> 2"],
-    "cc-by-nc": ["creative commons attribution <<any 1>> noncommercial <<any 3>> license"],
-}
-
 
 def hash_words(text: str) -> list[int]:
     """Hashes of the words of ``text``, as scanned documents have them."""
