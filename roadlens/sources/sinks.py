@@ -53,15 +53,20 @@ def write_snapshot(
     return path
 
 
-def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the newest completed snapshot of ``name``, or None."""
+def snapshots(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The completed snapshots of ``name`` (stamp, path, kind), or None before the first."""
     try:
-        manifest = spark.read.parquet(f"{root.rstrip('/')}/{name}/{MANIFEST}")
+        return spark.read.parquet(f"{root.rstrip('/')}/{name}/{MANIFEST}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None  # nothing written yet
-    row = manifest.orderBy(F.col("stamp").desc()).select("path").first()
+
+
+def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the newest completed snapshot of ``name``, or None."""
+    manifest = snapshots(spark, root, name)
+    row = manifest.orderBy(F.col("stamp").desc()).select("path").first() if manifest else None
     return row["path"] if row else None
 
 

@@ -100,25 +100,25 @@ def device_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def list_input_files(spark: SparkSession, path: str, suffix: str = ".csv") -> DataFrame:
-    """Files directly in ``path`` whose name ends with ``suffix`` (not recursive), as a
-    one-column table of paths. Only file metadata is read."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", f"*{suffix}")
-        .option("recursiveFileLookup", "false")
-        .load(path)
-        .select("path", "length")
-    )
+    """Files directly in ``path`` whose name ends with ``suffix`` (not recursive), with size and
+    time of the last change. Only file metadata is read."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    # Looking into subfolders and leaving their files out accepts any folder names.
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").option("recursiveFileLookup", "true")
+    files = reader.load(path).select("path", "length", "modificationTime")
+    return files.where(F.col("path") == F.concat(F.lit(f"{place}/"), F.substring_index("path", "/", -1)))
 
 
 def read_csv_parts(
-    spark: SparkSession, path: str, schema: StructType, suffix: str = ".csv"
+    spark: SparkSession, path: str | list[str], schema: StructType, suffix: str = ".csv", file_column: str | None = None
 ) -> DataFrame:
-    """Headed CSV parts in one folder as one table.
+    """Headed CSV parts in one folder, or a list of them, as one table.
 
     Columns bind by position in CSV, so every part's header is checked against the declared
     names (``enforceSchema=False``): a part with reordered or missing columns fails the read
     instead of silently swapping values. Files not ending in ``suffix`` are ignored.
+    ``file_column`` names a further column for the name of each row's file.
     """
     df = (
         spark.read.schema(schema)
@@ -128,6 +128,9 @@ def read_csv_parts(
         .option("pathGlobFilter", f"*{suffix}")
         .csv(path)
     )
+    if file_column is not None:  # Spark gives the name as in a URL, but with a plain "+"
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        df = df.select("*", name.alias(file_column))
     return clean_doubles(df)
 
 
