@@ -1,7 +1,8 @@
 """Remove lines that many documents share, with an index of line hashes.
 
 The index is a set of sorted runs in levels. A new batch of lines is merge-joined against
-the runs: hashes found there are repeats, the others are new and become the batch's own run.
+the runs: lines that no run holds are new, and the batch names the document that keeps them; of
+the others it only adds how many documents hold them. The batch then becomes a run of its own.
 When a level is full, its runs are merged into one run of the next level.
 """
 
@@ -19,12 +20,12 @@ HASH = ["line_a", "line_b"]
 
 
 class LineRuns:
-    """Levelled sorted runs of (line hash, document that keeps the line).
+    """Levelled sorted runs of (line hash, number of documents, document that keeps the line).
 
     Each run is a bucketed table sorted by hash, so joins read it in place without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, *, fanout: int = 2, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, *, fanout: int = 3, buckets: int | None = None):
         self.spark, self.fanout = spark, fanout
         self.buckets = buckets or config.shuffle_partitions(spark)
         self.levels: list[list[str]] = []
@@ -39,25 +40,30 @@ class LineRuns:
         self.levels[level].append(name)
 
     def absorb(self, lines: DataFrame) -> None:
-        """Add the hashes of a batch that no run has yet; earlier batches keep their lines."""
-        for name in self.names():
-            lines = lines.join(self.spark.table(name).hint("merge"), HASH, "left_anti")
-        self._write(lines.select(*HASH, "keeper"), 0)
+        """Add a batch of (line hash, ``docs``, ``keeper``), each hash once. Lines that an earlier
+        batch had stay with the keeper named there."""
+        new = F.lit(True)
+        for i, name in enumerate(self.names()):
+            held = self.spark.table(name).select(*HASH, F.lit(True).alias(f"_held{i}"))
+            lines = lines.join(held.hint("merge"), HASH, "left")
+            new &= F.col(f"_held{i}").isNull()
+        self._write(lines.select(*HASH, "docs", F.when(new, F.col("keeper")).alias("keeper")), 0)
         level = 0
         while len(self.levels[level]) >= self.fanout:
             full, self.levels[level] = self.levels[level], []
-            self._write(self._union(full), level + 1)
+            self._write(self._merged(full), level + 1)
             self._forget(full)
             level += 1
 
     def names(self) -> list[str]:
         return [name for level in self.levels for name in level]
 
-    def _union(self, names: list[str]) -> DataFrame:
+    def _merged(self, names: list[str]) -> DataFrame:
+        """The lines of some runs, each once. Only the first batch with a line names a keeper."""
         union = self.spark.table(names[0])
         for name in names[1:]:
             union = union.union(self.spark.table(name))
-        return union
+        return union.groupBy(*HASH).agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
 
     def _forget(self, names: list[str]) -> None:
         """Take names out of the catalog; the files stay for frames that still read them."""
@@ -65,8 +71,8 @@ class LineRuns:
             self.spark.sql(f"DROP TABLE {name}")
 
     def close(self) -> DataFrame:
-        """All lines with their keepers; the runs leave the catalog."""
-        lines = self._union(self.names())
+        """All lines with their documents' number and keeper; the runs leave the catalog."""
+        lines = self._merged(self.names())
         self._forget(self.names())
         self.levels = []
         return lines
@@ -91,15 +97,12 @@ def repeated_lines(
     lines = F.split(ascii_lower(F.coalesce(text, F.lit(""))), "\n")
     keys = F.array_distinct(F.transform(lines, lambda line: F.btrim(line, F.lit(BLANKS))))
     rows = docs.select(F.col(key).alias("_key"), F.explode(keys).alias("_line")).where(F.char_length("_line") >= min_chars)
-    found = rows.select("_key", batch.alias("_batch"), *_hashes(F.col("_line")))
-    last = [F.max(F.when(F.col("_batch") == i, F.col("_key"))).alias(f"_last{i}") for i in range(batches)]
-    common = found.groupBy(*HASH).agg(F.count("*").alias("_docs"), *last).where(F.col("_docs") >= min_docs)
-    common = stage(common, "common-lines")
+    found = stage(rows.select("_key", batch.alias("_batch"), *_hashes(F.col("_line"))), "line-hashes")
     runs = LineRuns(docs.sparkSession)
     for i in range(batches):
-        here = F.col(f"_last{i}").isNotNull() if i < batches - 1 else F.lit(True)
-        runs.absorb(common.where(here).select(*HASH, F.col(f"_last{i}").alias("keeper")))
-    return runs.close()
+        arrived = found.where(F.col("_batch") == i).groupBy(*HASH)
+        runs.absorb(arrived.agg(F.count("*").alias("docs"), F.max("_key").alias("keeper")))
+    return stage(runs.close().where(F.col("docs") >= min_docs).select(*HASH, "keeper"), "common-lines")
 
 
 def split_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:

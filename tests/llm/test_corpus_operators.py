@@ -75,14 +75,15 @@ def test_line_dedup_keeps_common_lines_in_the_last_document(docs, texts, nothing
     assert lines.drop_repeated_lines(nothing).count() == 0
 
 
-def test_line_runs_absorb_only_new_lines(spark):
+def test_line_runs_count_documents_and_keep_the_first_keeper(spark):
     runs = lines.LineRuns(spark, fanout=2, buckets=2)
-    batch = lambda *rows: spark.createDataFrame(list(rows), "line_a long, line_b long, keeper long")
-    runs.absorb(batch((1, 1, 9), (2, 2, 9)))
-    runs.absorb(batch((2, 2, 5), (3, 3, 5)))
-    runs.absorb(batch((1, 1, 1), (3, 3, 1), (4, 4, 1)))
+    batch = lambda *rows: spark.createDataFrame(list(rows), "line_a long, line_b long, docs long, keeper long")
+    runs.absorb(batch((1, 1, 1, 9), (2, 2, 4, 9)))
+    runs.absorb(batch((2, 2, 1, 50), (3, 3, 2, 5)))
+    runs.absorb(batch((1, 1, 1, 1), (3, 3, 1, 70), (4, 4, 1, None)))
     assert [len(level) for level in runs.levels] == [1, 1]
-    assert sorted(tuple(r) for r in runs.close().collect()) == [(1, 1, 9), (2, 2, 9), (3, 3, 5), (4, 4, 1)]
+    found = sorted(tuple(r) for r in runs.close().select("line_a", "line_b", "docs", "keeper").collect())
+    assert found == [(1, 1, 2, 9), (2, 2, 5, 9), (3, 3, 3, 5), (4, 4, 1, None)]
 
 
 def test_near_duplicates_equal_all_pairs(docs, texts, nothing):
