@@ -29,12 +29,13 @@ class LineRuns:
         self.spark, self.fanout = spark, fanout
         self.buckets = buckets or config.shuffle_partitions(spark)
         self.levels: list[list[str]] = []
+        self.folders: dict[str, str] = {}
 
     def _write(self, lines: DataFrame, level: int) -> None:
         name = f"line_run_{uuid4().hex}"
         dealt = lines.repartition(self.buckets, *HASH)
-        writer = dealt.write.bucketBy(self.buckets, *HASH).sortBy(*HASH).option("path", shared_path(self.spark, "line-run"))
-        writer.saveAsTable(name)
+        self.folders[name] = shared_path(self.spark, "line-run")
+        dealt.write.bucketBy(self.buckets, *HASH).sortBy(*HASH).option("path", self.folders[name]).saveAsTable(name)
         while len(self.levels) <= level:
             self.levels.append([])
         self.levels[level].append(name)
@@ -59,11 +60,13 @@ class LineRuns:
         return [name for level in self.levels for name in level]
 
     def _merged(self, names: list[str]) -> DataFrame:
-        """The lines of some runs, each once. Only the first batch with a line names a keeper."""
-        union = self.spark.table(names[0])
-        for name in names[1:]:
-            union = union.union(self.spark.table(name))
-        return union.groupBy(*HASH).agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
+        """The lines of some runs, each once. Only the first batch with a line names a keeper.
+
+        The files are read as they are: Spark 4.1 takes a union of bucketed tables for grouped by
+        bucket, which it isn't, and would leave lines of different runs apart.
+        """
+        lines = self.spark.read.schema(self.spark.table(names[0]).schema).parquet(*[self.folders[name] for name in names])
+        return lines.groupBy(*HASH).agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
 
     def _forget(self, names: list[str]) -> None:
         """Take names out of the catalog; the files stay for frames that still read them."""
