@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlens.operators import metrics
+from roadlens.operators.models import packed
 from roadlens.plans import models, trips
 from roadlens.schema import FILTERED_MODEL_FEATURES
 
@@ -53,3 +54,11 @@ def test_coefficients_rank_danger(spark, sf001):
     data = models.labelled_filtered_features(spark, sf001).na.fill(0.0)
     margin = sum((F.col(f) * c for f, c in means.items()), F.lit(0.0))
     assert metrics.score_auc(data.withColumn("probability", margin)).first()["auc"] >= 0.6
+
+
+def test_training_tables_have_partitions_by_size(spark):
+    trips_seen = spark.range(100).withColumnRenamed("id", "bookingID").repartition(40)
+    for rows, parts in ((1000, 1), (30, 4)):
+        table = packed(trips_seen, rows)
+        assert table.rdd.getNumPartitions() == parts
+        assert sorted(r[0] for r in table.collect()) == list(range(100))
