@@ -7,6 +7,8 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.linalg import Vectors
 
 from roadlens.operators import metrics
 from roadlens.plans import evaluation, features, images, models, profile, recurrence, signal
@@ -120,6 +122,22 @@ def test_image_model_history_and_predictions(spark, sf0001):
     assert all(r["prediction"] == (r["probability"] > 0.5) for r in predictions.collect())
 
 
+def test_a_training_round_is_judged_in_one_job(spark, tmp_path):
+    rows = [(i % 2, ("train", "valid")[i % 3 == 0], Vectors.dense(i % 2 + i / 50, i % 5)) for i in range(30)]
+    table = spark.createDataFrame(rows, ["label", "part", "features"]).cache()
+    model = MultilayerPerceptronClassifier(layers=[2, 2], maxIter=5, seed=1).fit(table)
+    scored = model.transform(table).toPandas()
+    spark.sparkContext.setJobGroup("judged", "")
+    found = images._round_metrics(model, table, f"{tmp_path}/round=1")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("judged")
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(jobs) == 1 and spark.read.parquet(f"{tmp_path}/round=1").count() == 30
+    for part, group in scored.groupby("part"):
+        p = np.array([v[1] for v in group["probability"]])
+        loss = -np.mean(np.log(np.where(group["label"] == 1, p, 1 - p)))
+        assert found[part] == pytest.approx((loss, np.mean((p > 0.5) == group["label"])))
+
+
 def test_newest_row_without_prediction_leaves_a_trip_out(spark, tmp_path):
     at = lambda hour: dt.datetime(2026, 3, 1, hour)
     rows = [(1, 1, 0.9, at(1)), (1, None, None, at(2)), (2, 1, 0.8, at(1)), (3, 0, 0.1, at(1)), (3, 1, 0.7, at(0))]
