@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+import numpy as np
 import pytest
 
 from sqlcheck import assert_rows_match, duck
@@ -90,3 +91,16 @@ def test_feature_plan_has_one_sample_exchange(spark, sf001):
     plan_text = buf.getvalue()
     assert "EvalPython" not in plan_text
     assert plan_text.count("Exchange hashpartitioning") == 1, plan_text
+
+
+def test_moments_come_from_deviations(spark):
+    rows = [(1, float(x)) for x in (3, 1, 4, 1, 5)] + [(2, 0.1)] * 3 + [(3, 7.0), (4, None)]
+    spec = {"x": {s: s for s in ("var", "std", "skew", "kurt", "mad")}}
+    found = grouped_stats(spark.createDataFrame(rows, "k long, x double"), "k", spec)
+    assert "skewness(" not in found._jdf.queryExecution().toString() and "kurtosis(" not in found._jdf.queryExecution().toString()
+    by_key = {r["k"]: tuple(r)[1:] for r in found.collect()}
+    d = np.array([3, 1, 4, 1, 5]) - 2.8
+    m2 = np.mean(d**2)
+    want = m2 * 5 / 4, np.sqrt(m2 * 5 / 4), np.mean(d**3) / m2**1.5, np.mean(d**4) / m2**2 - 3, np.mean(np.abs(d))
+    assert by_key[1] == pytest.approx(want)
+    assert by_key[2][:4] == (0.0, 0.0, None, None) and by_key[3] == (None, None, None, None, 0.0) and by_key[4] == (None,) * 5
