@@ -104,3 +104,13 @@ def test_moments_come_from_deviations(spark):
     want = m2 * 5 / 4, np.sqrt(m2 * 5 / 4), np.mean(d**3) / m2**1.5, np.mean(d**4) / m2**2 - 3, np.mean(np.abs(d))
     assert by_key[1] == pytest.approx(want)
     assert by_key[2][:4] == (0.0, 0.0, None, None) and by_key[3] == (None, None, None, None, 0.0) and by_key[4] == (None,) * 5
+
+
+def test_quantiles_come_from_sorted_values(spark):
+    values = np.random.default_rng(5).normal(size=40).round(1)
+    rows = [(1, float(x)) for x in values] + [(1, None), (2, None)]
+    spec = {"x": {"p25": "low", "p50": "middle", "p97.5": "high"}}
+    found = grouped_stats(spark.createDataFrame(rows, "k long, x double"), "k", spec)
+    assert "percentile(" not in found._jdf.queryExecution().toString()
+    by_key = {r["k"]: tuple(r)[1:] for r in found.collect()}
+    assert by_key[1] == pytest.approx(np.percentile(values, [25, 50, 97.5])) and by_key[2] == (None,) * 3
