@@ -21,12 +21,15 @@ ids (24 bytes and the end mark), from which readers learn where a shard begins i
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,7 +40,7 @@ from roadlens.llm.spans import bytes_in, read_spans
 MAGIC, TOTAL, END = b"TOKENIDS", b"TOKENSUM", b"TOKENEND"
 HEADER = 7
 NO_KEY = -(1 << 63)
-_AT_ONCE = 2_000  # words sent to the tokenizer together
+_AT_ONCE = 100  # words sent to the tokenizer as one text; longer texts take more time for each word
 _BLANKS = bytes_in(" \t\n\x0b\x0c\r")
 _TOTAL_BYTES = len(TOTAL) + 16 + len(END)
 
@@ -119,11 +122,24 @@ class WordEncoder:
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        parts = b"".join(self._encode(["one", "(Two)", "3"]))
-        self.by_word = self._encode(["\n one \t(Two)\r\n 3 "])[0] == parts
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sample = ["one", "(Two)", "3"]
+        alone = [self._encode(word) for word in sample]
+        self.by_word = self._encode("\n one \t(Two)\r\n 3 ") == b"".join(alone) and self._encode_words(sample) == alone
+        # If case makes no difference, fewer words differ. Only the tokenizer's special texts must keep theirs.
+        self.any_case = self._encode(ascii_uppercase) == self._encode(ascii_lowercase)
+        self.special = "(?i)" + "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from one text of all of them: each token belongs to the word it begins in."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        begins = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        stops = (4 * np.searchsorted(begins, ends)).tolist()
+        ids = array("I", found.ids).tobytes()
+        return [ids[a:b] for a, b in zip([0, *stops], stops)]
 
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of each word. Words not met for long are forgotten."""
@@ -139,7 +155,7 @@ class WordEncoder:
                 new.append(i)
         for begin in range(0, len(new), _AT_ONCE):
             part = new[begin : begin + _AT_ONCE]
-            for i, ids in zip(part, self._encode([words[i] for i in part]), strict=True):
+            for i, ids in zip(part, self._encode_words([words[i] for i in part]), strict=True):
                 found[i] = ids
         recent.update((words[i], found[i]) for i in missing)
         return found
@@ -148,16 +164,21 @@ class WordEncoder:
         """Rows, number of ids and ids of the texts, some at a time, each followed by ``end``."""
         if not self.by_word:
             for row, text in enumerate(column):
-                ids = np.append(np.frombuffer(self._encode([text.as_py() or ""])[0], np.uint32), np.uint32(end))
+                ids = np.append(np.frombuffer(self._encode(text.as_py() or ""), np.uint32), np.uint32(end))
                 yield np.array([row]), np.array([len(ids)]), ids
             return
-        for spans in read_spans(column, _BLANKS):
+        lower = self.any_case and (self.special == "(?i)" or not pc.any(pc.match_substring_regex(column, self.special)).as_py())
+        for spans in read_spans(column, _BLANKS, lower=lower, size=1 << 23):
             coded = spans.words.dictionary_encode()
             # The end of a document counts as one more word.
-            known = [*self._words(coded.dictionary.to_pylist()), array("I", [end]).tobytes()]
+            known = [*self._words(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), array("I", [end]).tobytes()]
             words = np.insert(coded.indices.to_numpy(), spans.first[1:], len(known) - 1)
-            stops = np.cumsum(np.fromiter(map(len, known), np.int64, len(known))[words] // 4)
-            ids = np.frombuffer(b"".join(map(known.__getitem__, words.tolist())), np.uint32)
+            sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+            lengths = sizes[words]
+            stops = np.cumsum(lengths)
+            # Each id's place in the list of all known words: where its word begins there, and how far in it is.
+            places = np.repeat((np.cumsum(sizes) - sizes)[words] - stops + lengths, lengths) + np.arange(stops[-1])
+            ids = np.frombuffer(b"".join(known), np.uint32)[places]
             ends = stops[spans.first[1:] + np.arange(len(spans.rows))]
             yield spans.rows, np.diff(ends, prepend=0), ids
 

@@ -57,6 +57,26 @@ def test_files_hold_the_ids_of_all_documents(spark, path):
     assert sorted((tuple(r) for r in found), key=lambda r: r[1]) == expected
 
 
+def test_many_words_are_encoded_at_once():
+    import pyarrow as pa
+
+    encoder, texts = tokenfiles.WordEncoder(WORDS), []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.encode = lambda text, **options: texts.append(text) or tokenizer.encode(text, **options)
+            self.encode_batch_fast = lambda many, **options: texts.extend(many) or tokenizer.encode_batch_fast(many, **options)
+
+    special = ["<|EndOfText|>", "<|endoftext|>x"]
+    for words in ([f"Word{i}," for i in range(1000)], special):
+        expected = encoder.tokenizer.encode(" ".join(words), add_special_tokens=False).ids + [2]
+        whole, encoder.tokenizer = encoder.tokenizer, Counting(encoder.tokenizer)
+        ((_, _, ids),) = encoder.documents(pa.array([" ".join(words)]), 2)
+        encoder.tokenizer = whole
+        assert ids.tolist() == expected
+    assert len(texts) < 20
+
+
 def test_no_documents_give_an_empty_corpus(spark):
     folder = shared_path(spark, "tokens")
     tokenfiles.write_token_files(spark.createDataFrame([], "doc_id long, text string"), folder, WORDS, shards=2)
