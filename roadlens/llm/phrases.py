@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from roadlens import config
 from roadlens.llm.skew import join_facts
 from roadlens.llm.spans import Spans, bytes_in, read_spans
-from roadlens.llm.staging import stage
+from roadlens.llm.staging import shuffles_released, stage
 from roadlens.llm.words import mix, word_blocks
 
 WORD_ENDS = bytes_in(" \t")
@@ -72,11 +72,13 @@ def _add_frequent_runs(texts: DataFrame, size: int, bits: np.ndarray, min_count:
             counts = pa.array(runs[possible].view(np.int64)).value_counts()
             yield pa.RecordBatch.from_arrays([counts.field(0), counts.field(1)], ["run", "n"])
 
-    runs = texts.mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     bit = F.col("run").bitwiseAND((1 << FILTER_BITS) - 1) + 1
-    buckets = runs.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    with shuffles_released(texts.sparkSession):
+        runs = texts.mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        buckets = runs.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+        found = buckets.collect()
     bits = bits.copy()
-    for row in buckets.collect():
+    for row in found:
         at = (row["bucket"] - 1) * _BUCKET // 8
         bits[at : at + _BUCKET // 8] |= np.frombuffer(row["bits"], np.uint8)
     return bits

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 from roadlens.llm import phrases
@@ -57,3 +58,21 @@ def test_long_texts_are_cut_between_pieces(spark, monkeypatch):
     parts = [lang_spans[1] for lang_spans in phrases._by_language([pa.record_batch([["en"], [text]], ["lang", "text"])])]
     assert len(parts) > 3 and [w for p in parts for w in p.words.to_pylist()] == re.findall(r"\w+", text)
     assert sum(p.opens.sum() for p in parts) == 41
+
+
+def test_passes_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def stored() -> set[str]:
+        files = disk.getAllFiles()
+        names = (files.apply(i).getName() for i in range(files.size()))
+        return {name for name in names if name.startswith("shuffle_")}
+
+    docs = spark.createDataFrame([("en", "one two three four " * 50)] * 8, "lang string, text string")
+    before = stored()
+    phrases.count_phrases(docs)  # fills the filter, but does not count yet
+    for _ in range(50):  # files go in the background
+        if not (left := stored() - before):
+            break
+        time.sleep(0.2)
+    assert not left
