@@ -113,3 +113,17 @@ def test_equal_importances_keep_the_order_of_features(spark):
     trees[0].feature[0], trees[0].gain[0] = 2, 3.0
     model = PipelineModel([inputs, BoostedTreesModel.of(trees, np.zeros((3, 2)))])
     assert feature_ranking(model) == [("speed", 0.0, 2), ("gyro", 0.0, 3), ("acc", 1.0, 1)]
+
+
+def test_sums_of_a_level_cover_its_rows_alone():
+    rng = np.random.default_rng(5)
+    bins, node = rng.integers(0, boosting.N_BINS, (200, 4)).astype(np.uint8), rng.integers(0, 7, 200)
+    g, h, features = rng.normal(size=200), rng.random(200), np.array([0, 2, 3])
+    for level in (0, 2):
+        nodes = node if level else np.zeros(200, np.int64)
+        expected = np.zeros((2, 2**level, 3, boosting.N_BINS))
+        for i in np.flatnonzero(nodes >= 2**level - 1):
+            for at, feature in enumerate(features):
+                expected[:, nodes[i] - 2**level + 1, at, bins[i, feature]] += g[i], h[i]
+        found = boosting._drawn_sums(np.ascontiguousarray(bins.T), g, h, nodes, level, features)
+        assert (found == expected).all()
