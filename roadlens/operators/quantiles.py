streaming_trip_features: cheaper statistics for oversized trips

Symptom: Once a trip holds more rows than the hot-key limit, every micro-batch that touches it costs far more per row than before, so the cost of the stream grows faster than the data.
Evidence: In one late micro-batch over 1.2 million samples, the running moments of the single oversized trip took 13 of 52 CPU seconds, and sorting and re-reading all of its values for quantiles about 28. With a driver of 1,500 MB the whole stream ran out of memory at this size both before and after the change, so its growth is not measured.
Fix: Moments of oversized trips now come from deviations from their mean, as for ordinary trips. Quantiles sort only the few values between two limits that a sketch proposes; the values outside are counted. Quantiles stay exact, and a missed limit falls back to the whole group.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5680 -> 2654 s, shuffle 5.53 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 84.88 -> 52.76 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 101 -> 84 MB; at 6 GB of input CPU 18811 -> 7670 s, shuffle 33.20 -> 23.73 GB, spill 0.00 -> 0.00 GB, read 514.93 -> 320.84 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 8096 -> 3514 s, shuffle 7.73 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 92.60 -> 69.90 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -4,8 +4,8 @@
 partitioning on (group, order), so a group larger than a task's share is spread over
 several tasks. Each row learns its position from per-partition block counts (a table of
 at most ``partitions + groups`` rows). It serves the few oversized groups of a table
-(``split_hot``) and global ranks; ordinary groups use a plain window. Quantiles of whole
-columns (``column_quantiles``) sort only the values near each quantile.
+(``split_hot``) and global ranks; ordinary groups use a plain window. Quantiles of oversized
+groups and of whole columns sort only the values near each quantile.
 
 Quantiles interpolate linearly between the order statistics at position ``q * (n - 1)``,
 the same definition as Spark's ``percentile`` aggregate. Per-trip jobs read them from the
@@ -82,31 +82,65 @@ def ranked_quantiles(
     value: str,
     probs: Sequence[float],
     num_partitions: int | None = None,
+    accuracy: int = 1_000,
 ) -> DataFrame:
-    """Exact quantiles of ``value`` per group, by a distributed sort.
+    """Exact quantiles of ``value`` per group, by a distributed sort of the values near them,
+    at most about ``6 / accuracy`` of the group for each.
 
     Returns ``(*groups, q, value)`` for every group with at least one non-NULL value and
     every requested ``q``. Group columns must not be NULL.
     """
+    checkpoint_dir(df.sparkSession)
     groups = list(groups)
     data = df.select(*[F.col(g) for g in groups], F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull()
     )
-    numbered = range_numbered(data, groups, [F.col("_v")], "_rank", num_partitions, with_size="_n")
-    sizes = numbered.select(*groups, "_n").distinct()
-    targets = (
-        sizes.select(*groups, "_n", F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("_q"))
-        .withColumn("_pos", F.col("_q") * (F.col("_n") - 1))
-        .withColumn("_lo", F.floor("_pos").cast("long"))
-        .withColumn("_hi", F.ceil("_pos").cast("long"))
-    )
-    wanted = targets.select(*groups, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    picked = numbered.select(*groups, "_rank", "_v").join(small_side(wanted), [*groups, "_rank"])
-    lo = picked.select(*groups, F.col("_rank").alias("_lo"), F.col("_v").alias("_lo_v"))
-    hi = picked.select(*groups, F.col("_rank").alias("_hi"), F.col("_v").alias("_hi_v"))
-    out = targets.join(lo, [*groups, "_lo"]).join(hi, [*groups, "_hi"])
+    ranges = _quantile_ranges(data, groups, probs, accuracy)
+    v, low, high = F.col("_v"), F.col("_low"), F.col("_high")
+    inside = (low.isNull() | (v > low)) & (high.isNull() | (v < high))
+    near = data.join(small_side(ranges), groups).where(inside).select(*groups, "_q", "_v")
+    numbered = range_numbered(near, [*groups, "_q"], [v], "_rank", num_partitions)
+
+    def at(rank: str) -> Column:
+        ranked = F.max(F.when(F.col("_rank") == F.col(rank) - F.col("_upto_low"), v))
+        return F.when(F.col(rank) < F.col("_upto_low"), low).when(F.col(rank) >= F.col("_below_high"), high).otherwise(ranked)
+
+    found = ranges.join(numbered, [*groups, "_q"], "left").groupBy(*ranges.columns).agg(at("_lo").alias("_lo_v"), at("_hi").alias("_hi_v"))
     result = interpolate(F.col("_lo_v"), F.col("_hi_v"), F.col("_pos"), F.col("_lo"), F.col("_hi"))
-    return out.select(*groups, F.col("_q").alias("q"), result.alias("value"))
+    return found.select(*groups, F.col("_q").alias("q"), result.alias("value"))
+
+
+def _quantile_ranges(data: DataFrame, groups: list[str], probs: Sequence[float], accuracy: int) -> DataFrame:
+    """For each group and quantile of ``_v``: its position and the order statistics ``_lo`` and
+    ``_hi`` around it, all of which lie between the values ``_low`` and ``_high``.
+
+    ``_upto_low`` values are at most ``_low`` and ``_below_high`` are less than ``_high``, so only
+    the few between them need sorting, however often a value repeats. The limits come from a
+    mergeable sketch; they are NULL at the ends of a group, and where they miss the quantile.
+    """
+    margin = 2.0 / accuracy
+    edges = [min(1.0, max(0.0, q + side)) for q in probs for side in (-margin, margin)]
+    sketch = data.groupBy(*groups).agg(F.count("*").alias("_n"), F.percentile_approx("_v", edges, accuracy).alias("_e")).checkpoint()
+    v, counts = F.col("_v"), []
+    for i, q in enumerate(probs):
+        low = F.col("_e")[2 * i] if q > margin else F.lit(None).cast("double")
+        high = F.col("_e")[2 * i + 1] if q < 1 - margin else F.lit(None).cast("double")
+        counts.append(F.struct(
+            F.lit(float(q)).alias("_q"), F.first(low).alias("_low"), F.first(high).alias("_high"),
+            F.count_if(v < low).alias("_below_low"), F.count_if(v <= low).alias("_upto_low"),
+            F.count_if((v < high) | high.isNull()).alias("_below_high"), F.count_if((v <= high) | high.isNull()).alias("_upto_high"),
+        ))
+    counted = data.join(small_side(sketch), groups).groupBy(*groups, "_n").agg(F.array(*counts).alias("_r"))
+    found = counted.select(*groups, "_n", F.inline("_r")).withColumn("_pos", F.col("_q") * (F.col("_n") - 1))
+    found = found.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
+    hit = (F.col("_below_low") <= F.col("_lo")) & (F.col("_hi") < F.col("_upto_high"))
+    return found.select(
+        *groups, "_q", "_pos", "_lo", "_hi",
+        F.when(hit, F.col("_low")).alias("_low"),
+        F.when(hit, F.col("_high")).alias("_high"),
+        F.when(hit, F.col("_upto_low")).otherwise(0).alias("_upto_low"),
+        F.when(hit, F.col("_below_high")).otherwise(F.col("_n")).alias("_below_high"),
+    ).checkpoint()
 
 
 def column_quantiles(

@@ -15,8 +15,8 @@ Groups are split by size. Ordinary groups take one exchange on the key: a window
 (for ``mad``) and one aggregate share it. Quantiles are read from each group's sorted values,
 which takes far less time than Spark's ``percentile`` and its table of counts. Groups above
 the hot-key limit (for telemetry, a stale key collecting many devices) never land in one
-task: their moments come from partial aggregation, their ``mad`` from a broadcast join
-with the few hot means, and their quantiles from the distributed sort in
+task: their moments come from partial aggregation of the deviations from their few means,
+which are broadcast, and their quantiles from the distributed sort in
 :mod:`roadlens.operators.quantiles`.
 """
 
@@ -28,7 +28,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.config import small_side
+from roadlens.config import checkpoint_dir, small_side
 from roadlens.operators.quantiles import ranked_quantiles, split_hot
 
 Spec = Mapping[str, Mapping[str, str]]
@@ -41,19 +41,6 @@ def quantile_of(stat: str) -> float | None:
     return float(m.group(1)) / 100.0 if m else None
 
 
-def _moment(stat: str, c: Column) -> Column:
-    return {
-        "min": F.min,
-        "max": F.max,
-        "mean": F.avg,
-        "var": F.var_samp,
-        "std": F.stddev_samp,
-        "skew": F.skewness,
-        "kurt": F.kurtosis,
-        "count": F.count,
-    }[stat](c)
-
-
 def _mean_name(column: str) -> str:
     return f"_mean__{column}"
 
@@ -78,6 +65,15 @@ def _centred(c: str) -> dict[str, str]:
     }
 
 
+def _centred_columns(spec: Spec) -> list[str]:
+    return [c for c, stats in spec.items() if {"mad", "var", "std", "skew", "kurt"} & set(stats)]
+
+
+def _moments(c: str, centred: bool) -> dict[str, str]:
+    """The aggregate of each statistic of column ``c`` but quantiles."""
+    return {s: f"{f}(`{c}`)" for s, f in _PLAIN.items()} | (_centred(c) if centred else {})
+
+
 def _pick(ordered: str, q: float) -> str:
     """The quantile ``q`` of a sorted array, NULL if it is empty."""
     pos = f"({q!r}D * (size({ordered}) - 1))"
@@ -91,7 +87,7 @@ def _cold_stats(df: DataFrame, key: str, spec: Spec) -> DataFrame:
 
     Expressions are SQL text, since hundreds of column objects take seconds to build, and
     streams build them for every micro-batch."""
-    centred = [c for c, stats in spec.items() if {"mad", "var", "std", "skew", "kurt"} & set(stats)]
+    centred = _centred_columns(spec)
     if centred:
         df = df.selectExpr("*", *[f"avg(`{c}`) OVER (PARTITION BY `{key}`) AS `{_mean_name(c)}`" for c in centred])
     aggs: list[str] = []
@@ -100,7 +96,7 @@ def _cold_stats(df: DataFrame, key: str, spec: Spec) -> DataFrame:
         ordered = f"`_q__{c}`"
         if any(quantile_of(s) is not None for s in stats):
             aggs.append(f"sort_array(collect_list(cast(`{c}` as double))) AS {ordered}")
-        moments = {s: f"{f}(`{c}`)" for s, f in _PLAIN.items()} | (_centred(c) if c in centred else {})
+        moments = _moments(c, c in centred)
         for stat, name in stats.items():
             q = quantile_of(stat)
             if q is None:
@@ -111,32 +107,22 @@ def _cold_stats(df: DataFrame, key: str, spec: Spec) -> DataFrame:
 
 def _hot_stats(df: DataFrame, key: str, spec: Spec) -> DataFrame:
     """Statistics of oversized groups without gathering any group in one task."""
+    centred = _centred_columns(spec)
     aggs: list[Column] = []
     names: list[str] = []
-    mad_cols = [c for c, stats in spec.items() if "mad" in stats]
     for c, stats in spec.items():
+        moments = _moments(c, c in centred)
         for stat, name in stats.items():
-            if quantile_of(stat) is None and stat != "mad":
-                aggs.append(_moment(stat, F.col(c)).alias(name))
+            if quantile_of(stat) is None:
+                aggs.append(F.expr(moments[stat]).alias(name))
                 names.append(name)
-    aggs += [F.avg(c).alias(_mean_name(c)) for c in mad_cols]
     # Partial aggregation combines each task's share of a group before the shuffle.
-    moments = df.groupBy(key).agg(*aggs) if aggs else df.select(key).distinct()
-    out = moments
-    if mad_cols:
-        means = moments.select(key, *[_mean_name(c) for c in mad_cols])
-        mad = (
-            df.join(small_side(means), key)
-            .groupBy(key)
-            .agg(
-                *[
-                    F.avg(F.abs(F.col(c) - F.col(_mean_name(c)))).alias(spec[c]["mad"])
-                    for c in mad_cols
-                ]
-            )
-        )
-        out = out.join(mad, key, "left")
-        names += [spec[c]["mad"] for c in mad_cols]
+    rows = df
+    if centred:
+        checkpoint_dir(df.sparkSession)
+        means = df.groupBy(key).agg(*[F.avg(c).alias(_mean_name(c)) for c in centred]).checkpoint()
+        rows = df.join(small_side(means), key)
+    out = rows.groupBy(key).agg(*aggs) if aggs else df.select(key).distinct()
     quantile_cols = [c for c, stats in spec.items() if _quantile_list(stats)]
     if quantile_cols:
         probs = sorted({q for c in quantile_cols for q in _quantile_list(spec[c])})

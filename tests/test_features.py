@@ -93,10 +93,11 @@ def test_feature_plan_has_one_sample_exchange(spark, sf001):
     assert plan_text.count("Exchange hashpartitioning") == 1, plan_text
 
 
-def test_moments_come_from_deviations(spark):
+@pytest.mark.parametrize("hot_rows", [10**9, 0])
+def test_moments_come_from_deviations(spark, hot_rows):
     rows = [(1, float(x)) for x in (3, 1, 4, 1, 5)] + [(2, 0.1)] * 3 + [(3, 7.0), (4, None)]
     spec = {"x": {s: s for s in ("var", "std", "skew", "kurt", "mad")}}
-    found = grouped_stats(spark.createDataFrame(rows, "k long, x double"), "k", spec)
+    found = grouped_stats(spark.createDataFrame(rows, "k long, x double"), "k", spec, hot_rows)
     assert "skewness(" not in found._jdf.queryExecution().toString() and "kurtosis(" not in found._jdf.queryExecution().toString()
     by_key = {r["k"]: tuple(r)[1:] for r in found.collect()}
     d = np.array([3, 1, 4, 1, 5]) - 2.8

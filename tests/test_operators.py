@@ -98,6 +98,28 @@ def test_ranked_quantiles_match_numpy(spark):
     assert not any(k == "none" for k, _ in got)
 
 
+@pytest.mark.parametrize("accuracy", [10, 1_000])
+def test_group_quantiles_sort_only_values_near_them(spark, monkeypatch, accuracy):
+    rng = np.random.default_rng(6)
+    groups = {"spread": rng.normal(size=9000), "half": np.where(rng.random(9000) < 0.5, 0.0, rng.normal(size=9000)), "same": np.full(50, 2.0)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("half", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    sorted_rows = []
+
+    def numbered(near, *args, **more):
+        sorted_rows.append(near.count())
+        return number(near, *args, **more)
+
+    number = quantiles.range_numbered
+    monkeypatch.setattr(quantiles, "range_numbered", numbered)
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {(r["g"], r["q"]): r["value"] for r in quantiles.ranked_quantiles(df, ["g"], "v", probs, accuracy=accuracy).collect()}
+    assert len(got) == len(groups) * len(probs)
+    for (g, q), value in got.items():
+        assert value == pytest.approx(float(np.quantile(groups[g], q)), abs=1e-12)
+    assert accuracy == 10 or sum(sorted_rows) < 18_000 * len(probs) * 6 / accuracy + 100
+
+
 @pytest.mark.parametrize("accuracy", [10, 10_000])
 def test_column_quantiles_match_numpy(spark, accuracy):
     rng = np.random.default_rng(4)
